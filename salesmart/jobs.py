@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import history
-from salesmart.plans import marts
+from salesmart.plans import marts, quality, reports
 from salesmart.sources.tables import SourceTables
 
 
@@ -153,3 +153,206 @@ def price_rank(spark: SparkSession, base: str) -> DataFrame:
 def price_periods(spark: SparkSession, base: str) -> DataFrame:
     """Runs of consecutive periods with an unchanged price."""
     return history.price_periods(_tables(spark, base).price_history)
+
+
+# --------------------------------------------------------- audits and quality
+
+
+def audit_line_totals(spark: SparkSession, base: str, digits: int = 0) -> DataFrame:
+    """Distinct rounded residuals of the fact's line totals."""
+    return quality.audit_line_totals(load_sales_fact(_tables(spark, base)), digits)
+
+
+def volume_offer_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Fact lines on volume offers, loaded before the repair, by quantity."""
+    return quality.volume_offer_lines(load_sales_fact(_tables(spark, base), repaired=False))
+
+
+def small_volume_discounts(spark: SparkSession, base: str) -> DataFrame:
+    """Discounts given on wrongly tagged small-volume lines."""
+    return quality.small_volume_discounts(load_current_lines(_tables(spark, base)))
+
+
+def small_volume_source_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Current lines the offer repair will change."""
+    return quality.small_volume_source_lines(load_current_lines(_tables(spark, base)))
+
+
+def preview_offer_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Offer ids before and after the repair, nothing written."""
+    return quality.preview_offer_repair(load_current_lines(_tables(spark, base)))
+
+
+def preview_weight_normalization(spark: SparkSession, base: str) -> DataFrame:
+    """Weights before and after normalisation, nothing written."""
+    return quality.preview_weight_normalization(load_product_dim(_tables(spark, base)))
+
+
+def preview_seat_imputation(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the seat rule would recategorise, nothing written."""
+    return quality.preview_seat_imputation(load_product_dim(_tables(spark, base)))
+
+
+def weight_unit_values(spark: SparkSession, base: str) -> DataFrame:
+    """Weight units of costed products as stored."""
+    return quality.weight_unit_values(_tables(spark, base).product)
+
+
+def incomplete_products(spark: SparkSession, base: str) -> DataFrame:
+    """Dimension rows missing a category or subcategory name."""
+    return quality.incomplete_products(load_product_dim(_tables(spark, base)))
+
+
+def seat_products(spark: SparkSession, base: str) -> DataFrame:
+    """Dimension rows whose name mentions a seat."""
+    return quality.seat_products(load_product_dim(_tables(spark, base)))
+
+
+def products_between_ids(spark: SparkSession, base: str, lo: int = 513, hi: int = 523) -> DataFrame:
+    """Raw products strictly between two ids."""
+    return quality.products_between_ids(_tables(spark, base).product, lo, hi)
+
+
+def season_of_order(spark: SparkSession, base: str) -> DataFrame:
+    """Season and weekday of every current order."""
+    return quality.season_of_order(load_current_orders(_tables(spark, base)))
+
+
+def orders_without_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Current orders without current lines."""
+    t = _tables(spark, base)
+    return quality.orders_without_lines(load_current_orders(t), load_current_lines(t))
+
+
+def unknown_territory_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per territory id that names no territory."""
+    t = _tables(spark, base)
+    return quality.unknown_territory_orders(load_current_orders(t), t.territory)
+
+
+def header_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose stored totals disagree with each other or their lines."""
+    t = _tables(spark, base)
+    return quality.header_reconciliation(load_current_orders(t), load_current_lines(t))
+
+
+def late_arriving_lines(spark: SparkSession, base: str, days: int = quality.LATE_AFTER_DAYS) -> DataFrame:
+    """Line versions recorded long after the order date."""
+    t = _tables(spark, base)
+    return quality.late_arriving_lines(t.order_detail, load_current_orders(t), days)
+
+
+def line_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Lines recorded in more than one version."""
+    return quality.line_corrections(_tables(spark, base).order_detail)
+
+
+def price_history_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Overlapping, gapped, inverted and repeated price periods."""
+    return quality.price_history_anomalies(_tables(spark, base).price_history)
+
+
+def list_price_at_sale(spark: SparkSession, base: str) -> DataFrame:
+    """Unit price of each dated current line against the list price then."""
+    t = _tables(spark, base)
+    return quality.list_price_at_sale(load_current_orders(t), load_current_lines(t), t.price_history)
+
+
+def null_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, NULLs and distinct values per column of every raw table."""
+    t = _tables(spark, base)
+    names = ["order_header", "order_detail", "product", "price_history", "territory", "offer", "subcategory", "category"]
+    return quality.null_profile({n: t.table(n) for n in names})
+
+
+def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated rows and superseded versions in each raw feed."""
+    t = _tables(spark, base)
+    return quality.duplicate_rows_report(
+        {
+            "order_header": (t.order_header, ["order_id"]),
+            "order_detail": (t.order_detail, ["line_id"]),
+            "price_history": (t.price_history, ["product_id", "start_date"]),
+        }
+    )
+
+
+def quarantine_order_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Current lines failing a check, with the reasons."""
+    t = _tables(spark, base)
+    return quality.quarantine_order_lines(load_current_lines(t), t.order_header, t.product, t.offer)
+
+
+# -------------------------------------------------------------------- reports
+
+
+def sales_by_discount(spark: SparkSession, base: str) -> DataFrame:
+    """Discounted against undiscounted sales."""
+    return reports.sales_by_discount(load_line_profit(_tables(spark, base)))
+
+
+def sales_by_territory(spark: SparkSession, base: str) -> DataFrame:
+    """Sales and profit per territory."""
+    return reports.sales_by_territory(load_line_profit(_tables(spark, base)))
+
+
+def top_products(spark: SparkSession, base: str, k: int = reports.TOP_K) -> DataFrame:
+    """Best-selling products per territory and season."""
+    return reports.top_products(load_line_profit(_tables(spark, base)), k)
+
+
+def season_category_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue by category and season."""
+    return reports.season_category_sales(load_line_profit(_tables(spark, base)))
+
+
+def monthly_sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly revenue and profit cube over territory and category."""
+    return reports.monthly_sales_cube(load_line_profit(_tables(spark, base)))
+
+
+def daily_revenue_running(spark: SparkSession, base: str) -> DataFrame:
+    """Daily revenue per territory with its running total."""
+    return reports.daily_revenue_running(load_sales_fact(_tables(spark, base)))
+
+
+def monthly_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Month-over-month and year-over-year growth per territory."""
+    return reports.monthly_growth(load_sales_fact(_tables(spark, base)))
+
+
+def margin_by_subcategory(spark: SparkSession, base: str) -> DataFrame:
+    """Profitability per category and subcategory."""
+    return reports.margin_by_subcategory(load_line_profit(_tables(spark, base)))
+
+
+def sales_by_weekday(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and orders per weekday and season."""
+    return reports.sales_by_weekday(load_line_profit(_tables(spark, base)))
+
+
+def offer_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Lines, units, revenue and discount given per offer."""
+    return reports.offer_performance(load_sales_fact(_tables(spark, base)))
+
+
+def hot_product_daily(spark: SparkSession, base: str, product_id: int = reports.HOT_PRODUCT) -> DataFrame:
+    """Daily sales of the best seller per territory."""
+    t = _tables(spark, base)
+    return reports.hot_product_daily(load_current_orders(t), load_current_lines(t), t.territory, product_id)
+
+
+def discount_uplift_test(spark: SparkSession, base: str) -> DataFrame:
+    """t statistic of discounted against undiscounted units per subcategory."""
+    return reports.discount_uplift_test(load_line_profit(_tables(spark, base)))
+
+
+def freight_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Stored against allocated freight per order."""
+    return reports.freight_reconciliation(load_costed_lines(_tables(spark, base)))
+
+
+def tax_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Stored against allocated tax per order, and lines dropped."""
+    t = _tables(spark, base)
+    return reports.tax_reconciliation(load_fact_lines(t), load_clean_product_dim(t))
