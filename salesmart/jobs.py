@@ -128,7 +128,7 @@ def order_weight_totals(spark: SparkSession, base: str) -> DataFrame:
     from salesmart.operators.allocation import order_weight_totals as totals
 
     t = _tables(spark, base)
-    products = marts.sized_dimension(load_clean_product_dim(t).select("product_id", "weight"))
+    products = load_clean_product_dim(t).select("product_id", "weight")
     joined = load_fact_lines(t).join(products, "product_id", "inner")
     return totals(joined)
 

@@ -3,16 +3,19 @@
 Freight goes to lines in proportion to weight times quantity; tax in
 proportion to the line's share of the order subtotal.
 
-The per-order weight sums are an aggregate joined back to the lines rather
-than a window over the order: the aggregate is computed partially in every
-map task, so an order with a huge number of lines never has to fit in one
-task, and when the lines are already partitioned by order (as the fact table
-is after its order join) neither step shuffles again.
+The per-order weight sums are taken with a window over the order. The lines
+arrive partitioned by order (the fact is built by a join on order_id, and the
+product dimension is broadcast), so the window adds no shuffle and the lines
+are read once. An order's line count is bounded by the business, not by the
+size of the feed; for feeds where single orders can be huge,
+``per_order="aggregate"`` computes the sums as a partial aggregate joined
+back instead, which never puts one order in one task but reads the lines
+twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import round_money, scaled_units_times, truncated_share_units
@@ -41,6 +44,7 @@ def with_freight_share(
     weight: str = "weight",
     quantity: str = "quantity",
     output: str = "line_freight",
+    per_order: str = "window",
 ) -> DataFrame:
     """Add ``output``: the line's share of ``amount`` by weight * quantity.
 
@@ -48,12 +52,23 @@ def with_freight_share(
     weight * quantity / sum(weight * quantity) * amount, rounded half away from
     zero to four decimals; a NULL weight gives NULL.
     """
-    totals = order_weight_totals(lines, order_key, weight, quantity).select(
-        order_key, F.col("weight_sum").alias("_w"), F.col("weighted_qty_sum").alias("_wq")
-    )
-    share = F.col(weight) * F.col(quantity) / F.col("_wq") * F.col(amount)
-    freight = F.when(F.col("_w") == 0, F.lit(0).cast("decimal(19,4)")).otherwise(round_money(share))
-    return lines.join(totals, on=order_key, how="inner").withColumn(output, freight).drop("_w", "_wq")
+    if per_order == "window":
+        order = Window.partitionBy(order_key)
+        w = F.sum(F.col(weight)).over(order)
+        wq = F.sum(F.col(weight) * F.col(quantity)).over(order)
+        with_totals = lines
+    elif per_order == "aggregate":
+        totals = order_weight_totals(lines, order_key, weight, quantity).select(
+            order_key, F.col("weight_sum").alias("_w"), F.col("weighted_qty_sum").alias("_wq")
+        )
+        w, wq = F.col("_w"), F.col("_wq")
+        with_totals = lines.join(totals, on=order_key, how="inner")
+    else:
+        raise ValueError(f"per_order must be 'window' or 'aggregate', not {per_order!r}")
+    share = F.col(weight) * F.col(quantity) / wq * F.col(amount)
+    freight = F.when(w == 0, F.lit(0).cast("decimal(19,4)")).otherwise(round_money(share))
+    result = with_totals.withColumn(output, freight)
+    return result.drop("_w", "_wq") if per_order == "aggregate" else result
 
 
 def tax_share(

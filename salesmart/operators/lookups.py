@@ -4,93 +4,41 @@ The source system fills names in with ``UPDATE ... FROM ... JOIN``: rows are
 never dropped or added, unmatched rows keep NULL, and a matched NULL value is
 taken as it is. A left join to a lookup with unique keys does exactly that.
 
-Before joining, one small job checks the lookup: a key that occurs twice
-would duplicate rows, so it fails the load, and the row count decides whether
-the lookup may be broadcast. Above the bound the join is left to Spark's
-planner (a shuffle join, which adaptive execution can still convert or split).
+A key that occurs twice in a lookup would duplicate rows, so the lookup is
+checked inside the plan: it is grouped by key (a tiny aggregate) and a key
+seen twice raises an error when the join is executed. No separate job runs
+at plan time.
+
+Whether a lookup is broadcast is left to Spark's planner: it broadcasts a side
+whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and
+otherwise uses a sort-merge join, and adaptive execution re-decides with the
+sizes measured at runtime. The small fixed lookups are always broadcast that
+way; a growing table (the product dimension) falls back to a shuffle join,
+whose hot keys adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# A lookup is broadcast only when its measured size is below this bound.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 class DuplicateLookupKeyError(ValueError):
     """A lookup table names the same key more than once."""
 
 
-@dataclass(frozen=True)
-class LookupStats:
-    rows: int
-    distinct_keys: int
-    non_null_keys: int
-
-    @property
-    def duplicates(self) -> int:
-        return self.non_null_keys - self.distinct_keys
-
-
-def lookup_stats(lookup: DataFrame, key: str) -> LookupStats:
-    row = lookup.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.col(key)).alias("distinct_keys"),
-        F.count(F.col(key)).alias("non_null_keys"),
-    ).first()
-    return LookupStats(int(row["rows"]), int(row["distinct_keys"]), int(row["non_null_keys"]))
-
-
-# Bytes per value assumed for sizing; strings and other variable-width types
-# are taken at a generous average.
-_FIXED_WIDTH = {
-    T.ByteType: 1,
-    T.ShortType: 2,
-    T.IntegerType: 4,
-    T.LongType: 8,
-    T.FloatType: 4,
-    T.DoubleType: 8,
-    T.BooleanType: 1,
-    T.DateType: 4,
-    T.TimestampType: 8,
-    T.TimestampNTZType: 8,
-    T.DecimalType: 16,
-}
-_VARIABLE_WIDTH = 64
-
-
-def estimated_bytes(df: DataFrame, rows: int) -> int:
-    """Rough in-memory size: rows times the assumed width of each column."""
-    width = sum(_FIXED_WIDTH.get(type(f.dataType), _VARIABLE_WIDTH) for f in df.schema.fields)
-    return rows * max(width, 1)
-
-
-def broadcast_if_small(df: DataFrame, rows: int, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when ``rows`` of it fit ``limit_bytes``."""
-    if estimated_bytes(df, rows) <= limit_bytes:
-        return F.broadcast(df)
-    return df
-
-
-def checked_lookup(
-    lookup: DataFrame,
-    key: str,
-    columns: dict[str, str],
-    name: str,
-    limit_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
+def checked_lookup(lookup: DataFrame, key: str, columns: dict[str, str], name: str) -> DataFrame:
     """Project ``lookup`` to ``key`` and the renamed ``columns`` (new name ->
-    lookup column), failing if a key repeats and broadcasting it if small."""
-    projected = lookup.select(F.col(key), *[F.col(src).alias(dst) for dst, src in columns.items()])
-    stats = lookup_stats(projected, key)
-    if stats.duplicates:
-        raise DuplicateLookupKeyError(f"{name}: {stats.duplicates} repeated {key} value(s)")
-    return broadcast_if_small(projected, stats.rows, limit_bytes)
+    lookup column). Executing a join with the result fails if a key repeats."""
+    grouped = lookup.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        *[F.first(F.col(src)).alias(dst) for dst, src in columns.items()],
+    )
+    guarded_key = F.when(
+        F.col("_copies") > 1,
+        F.raise_error(F.concat(F.lit(f"{name}: repeated {key} "), F.col(key).cast("string"))),
+    ).otherwise(F.col(key))
+    return grouped.select(guarded_key.cast(lookup.schema[key].dataType).alias(key), *columns.keys())
 
 
 def enrich(
@@ -100,12 +48,12 @@ def enrich(
     columns: dict[str, str],
     name: str,
     on: str | None = None,
-    limit_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left-join ``df`` (column ``on``, default ``key``) to the checked lookup,
-    adding ``columns``. The row count of ``df`` never changes."""
-    right = checked_lookup(lookup, key, columns, name, limit_bytes)
+    adding ``columns`` after the existing ones. The row count never changes."""
+    right = checked_lookup(lookup, key, columns, name)
     left_key = on or key
     if left_key != key:
         right = right.withColumnRenamed(key, left_key)
-    return df.join(right, on=left_key, how="left")
+    joined = df.join(right, on=left_key, how="left")
+    return joined.select(*df.columns, *columns.keys())

@@ -10,8 +10,8 @@ Data flow::
     price_history --> price_ranges
 
 Every function maps DataFrames to a lazy DataFrame; nothing is computed until
-a job writes or collects the result. The only eager steps are the small
-checks of lookup tables before they are broadcast.
+a job writes or collects the result. Lookup tables are checked for repeated
+keys inside the same plan.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from salesmart.functions.columns import (
     weekday_name,
 )
 from salesmart.operators.allocation import tax_share, with_freight_share
-from salesmart.operators.lookups import broadcast_if_small, enrich
+from salesmart.operators.lookups import enrich
 from salesmart.operators.versions import latest_per_key
 from salesmart.sources.schemas import LINE_PROFIT, PRODUCT_DIM, SALES_FACT
 
@@ -271,13 +271,6 @@ def clean_product_dim(dim: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ line profit
 
 
-def sized_dimension(dim: DataFrame) -> DataFrame:
-    """Broadcast the product dimension only when its measured size allows;
-    otherwise the join shuffles on product_id and adaptive execution splits the
-    partitions of best sellers."""
-    return broadcast_if_small(dim, dim.count())
-
-
 def costed_lines(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact lines joined to the cleaned dimension with freight, tax, cost, sale
     and profit, keeping the working columns (line_id, order amounts, weight).
@@ -285,16 +278,19 @@ def costed_lines(fact: DataFrame, dim: DataFrame) -> DataFrame:
     Lines of products missing from the dimension drop out before the freight
     shares are taken, so the remaining lines absorb all of the freight, while
     their tax share is still taken of the full order subtotal.
+
+    Spark broadcasts the dimension while its estimated size is under the
+    broadcast threshold, keeping the fact's order partitioning for the
+    per-order freight sums; beyond it the join shuffles on product_id and
+    adaptive execution splits the partitions of best-selling products.
     """
-    products = sized_dimension(
-        dim.select(
-            "product_id",
-            "product_name",
-            "standard_cost",
-            "weight",
-            "category_name",
-            "subcategory_name",
-        )
+    products = dim.select(
+        "product_id",
+        "product_name",
+        "standard_cost",
+        "weight",
+        "category_name",
+        "subcategory_name",
     )
     joined = fact.where(F.col("product_id").isNotNull()).join(products, "product_id", "inner")
     with_freight = with_freight_share(joined)

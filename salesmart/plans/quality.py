@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import contains_ignore_case, season_of_year, weekday_name
 from salesmart.operators.history import price_in_effect
-from salesmart.operators.lookups import broadcast_if_small, checked_lookup
+from salesmart.operators.lookups import checked_lookup
 from salesmart.plans.marts import (
     SEAT_CATEGORY_ID,
     SEAT_FRAGMENT,
@@ -318,10 +318,9 @@ QUARANTINE_REASONS = (
 def flag_untrusted_lines(lines: DataFrame, orders: DataFrame, product: DataFrame, offer: DataFrame) -> DataFrame:
     """Current lines with ``reasons``: the codes of every failed check, in a
     fixed order (empty when the line passes). Known-key sets are joined as
-    distinct keys; small ones are broadcast after a size check."""
+    distinct keys, so a repeated key never multiplies lines."""
     order_ids = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     product_ids = product.select("product_id").distinct().withColumn("_has_product", F.lit(True))
-    product_ids = broadcast_if_small(product_ids, product_ids.count())
     offer_ids = checked_lookup(offer, "offer_id", {}, "offer").withColumn("_has_offer", F.lit(True))
     joined = (
         lines.join(order_ids, "order_id", "left")

@@ -271,9 +271,7 @@ def freight_reconciliation(costed: DataFrame) -> DataFrame:
 def tax_reconciliation(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per order with costed lines: tax stored, tax allocated to costed lines,
     the gap, and the order's lines dropped for lack of a costed product."""
-    from salesmart.plans.marts import sized_dimension
-
-    products = sized_dimension(dim.select("product_id").withColumn("_costed", F.lit(True)))
+    products = dim.select("product_id").withColumn("_costed", F.lit(True))
     lines = fact.where(F.col("line_id").isNotNull()).join(products, "product_id", "left")
     grouped = lines.groupBy("order_id", "order_tax").agg(
         F.sum(F.when(F.col("_costed").isNotNull(), tax_share())).alias("allocated"),

@@ -40,16 +40,21 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
 
 
+# Paths whose stored schema matched the declaration in this process.
+_VERIFIED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, base: str, name: str, verify: bool = True) -> DataFrame:
     """Read raw table ``name`` below ``base`` with its declared schema.
 
     With ``verify`` the stored schema (from the Parquet footers, no data is
-    read) is compared with the declaration first.
+    read) is compared with the declaration first, once per path and process.
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(base, name)
-    if verify:
+    if verify and (path, name) not in _VERIFIED:
         check_schema(spark.read.parquet(path).schema, declared, name)
+        _VERIFIED.add((path, name))
     return spark.read.schema(declared).parquet(path)
 
 
