@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import history
-from salesmart.plans import marts, quality, reports
+from salesmart.plans import marts, quality, refresh, reports
+from salesmart.session import new_run_folder
 from salesmart.sources.tables import SourceTables
 
 
@@ -356,3 +357,38 @@ def tax_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Stored against allocated tax per order, and lines dropped."""
     t = _tables(spark, base)
     return reports.tax_reconciliation(load_fact_lines(t), load_clean_product_dim(t))
+
+
+# ------------------------------------------------------------- writing loads
+
+
+def refresh_table(spark: SparkSession, base: str, name: str = "sales_fact") -> DataFrame:
+    """Rebuild derived table ``name`` (sales_fact or product_dim) and publish it."""
+    return refresh.refresh_table(spark, _tables(spark, base), name)
+
+
+def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The full load; returns the row count of each published table and view."""
+    return refresh.nightly_refresh(spark, _tables(spark, base))
+
+
+def export_line_profit_csv(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write line_profit as a CSV extract; returns the rows read back from it."""
+    target = path or new_run_folder(spark, "line_profit_csv")
+    return refresh.export_line_profit_csv(spark, load_line_profit(_tables(spark, base)), target)
+
+
+def partitioned_line_profit(spark: SparkSession, base: str, path: str | None = None, months=None) -> DataFrame:
+    """Store line_profit partitioned by order month; returns the stored rows."""
+    target = path or new_run_folder(spark, "line_profit_by_month")
+    return refresh.write_partitioned_line_profit(spark, load_line_profit(_tables(spark, base)), target, months)
+
+
+def upsert_sales_fact(spark: SparkSession, base: str, since=refresh.DEFAULT_SINCE) -> DataFrame:
+    """Load the fact as of ``since`` and merge the later changes into it."""
+    return refresh.upsert_sales_fact(spark, _tables(spark, base), since, root=new_run_folder(spark, "upsert"))
+
+
+def incremental_price_ranges(spark: SparkSession, base: str, since=refresh.DEFAULT_SINCE) -> DataFrame:
+    """Build price ranges as of ``since`` and refresh the products changed later."""
+    return refresh.incremental_price_ranges(spark, _tables(spark, base), since, root=new_run_folder(spark, "ranges"))

@@ -9,6 +9,7 @@ applies them for local use and tests.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,16 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write tables, checkpoints or stream state put them under this
-    folder. It must be set by whoever runs the job; there is no local default,
-    since a machine-local folder would not survive the loss of an executor.
+    folder. On a cluster it must be set by whoever runs the job, since a
+    machine-local folder would not survive the loss of an executor. Only a
+    local-mode session, where driver and executors share one machine, gets a
+    fresh temporary folder when the setting is missing.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
     return path.rstrip("/")
 
 
