@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import history
-from salesmart.plans import marts, quality, refresh, reports
+from salesmart.plans import analytics, marts, quality, refresh, reports
 from salesmart.session import new_run_folder
 from salesmart.sources.tables import SourceTables
 
@@ -392,3 +392,56 @@ def upsert_sales_fact(spark: SparkSession, base: str, since=refresh.DEFAULT_SINC
 def incremental_price_ranges(spark: SparkSession, base: str, since=refresh.DEFAULT_SINCE) -> DataFrame:
     """Build price ranges as of ``since`` and refresh the products changed later."""
     return refresh.incremental_price_ranges(spark, _tables(spark, base), since, root=new_run_folder(spark, "ranges"))
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def approx_customers_by_territory(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customers per territory and month."""
+    t = _tables(spark, base)
+    return analytics.approx_customers_by_territory(load_current_orders(t), t.territory)
+
+
+def approx_line_total_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate line-total quantiles per category."""
+    return analytics.approx_line_total_quantiles(load_line_profit(_tables(spark, base)))
+
+
+def approx_top_products(spark: SparkSession, base: str, k: int = analytics.TOP_K) -> DataFrame:
+    """Best sellers by units from a bounded-memory summary."""
+    return analytics.approx_top_products(load_current_lines(_tables(spark, base)), k)
+
+
+def frequent_product_pairs(spark: SparkSession, base: str, min_orders: int | None = None) -> DataFrame:
+    """Products often bought in the same order."""
+    return analytics.frequent_product_pairs(load_current_lines(_tables(spark, base)), min_orders)
+
+
+def basket_rules_mining(spark: SparkSession, base: str) -> DataFrame:
+    """Association rules between product sets bought together."""
+    return analytics.basket_rules_mining(load_current_lines(_tables(spark, base)))
+
+
+def co_purchase_groups(spark: SparkSession, base: str, min_orders: int = analytics.GROUP_MIN_ORDERS) -> DataFrame:
+    """Connected groups of products bought together repeatedly."""
+    return analytics.co_purchase_groups(load_current_lines(_tables(spark, base)), min_orders)
+
+
+def discount_effect_model(spark: SparkSession, base: str) -> DataFrame:
+    """Poisson model of units per line against discount and controls."""
+    return analytics.discount_effect_model(load_line_profit(_tables(spark, base)))
+
+
+def demand_forecast(spark: SparkSession, base: str, horizon: int = analytics.FORECAST_HORIZON) -> DataFrame:
+    """Monthly unit forecasts per category and territory."""
+    t = _tables(spark, base)
+    monthly = analytics.monthly_units(load_current_lines(t), load_current_orders(t), t.territory, load_product_dim(t))
+    return analytics.demand_forecast(monthly, horizon)
+
+
+def product_segments(spark: SparkSession, base: str, k: int = analytics.SEGMENTS) -> DataFrame:
+    """K-means product segments by price, margin, discounting and seasonality."""
+    t = _tables(spark, base)
+    features = analytics.product_features(load_current_lines(t), load_current_orders(t), t.product)
+    return analytics.product_segments(features, k)
