@@ -1,0 +1,86 @@
+"""Keyed state kept as bucketed Parquet tables beside a stream.
+
+The streaming loads keep the current version of every order and line. That
+state grows with the feeds, so it cannot live in one task or in the driver;
+it is stored as Parquet tables partitioned by a hash bucket of the key
+(``pmod(xxhash64(key), buckets)``).
+
+Every micro-batch touches only some buckets. For those it reads the stored
+rows (partition pruning skips the rest), merges the batch in, recomputes
+whatever is derived from the bucket, and overwrites just those partitions
+(dynamic partition overwrite). Derived tables are pure functions of the state
+inside a bucket, so running a batch twice, or resuming after a stop in the
+middle of its writes, yields the same tables: the batch is recomputed from
+the stored state plus the batch rows, and keeping the latest version per key
+absorbs anything already written.
+
+New partition contents are materialised with ``DataFrame.checkpoint`` (in
+the shared ``spark.checkpoint.dir``) before they replace the old ones, so a
+partition is never overwritten by a plan that still reads it.
+
+Sizing: pick ``buckets`` so that one bucket of the largest state table is a
+few hundred megabytes; a batch then rewrites at most its touched buckets.
+The number of buckets bounds every driver-side list used here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+from salesmart.session import ensure_checkpoint_dir
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """The hash bucket of a key column, stable across runs and machines."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path`` with ``schema``, or no rows if it does
+    not exist yet (the first batch of a new stream)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def touched_buckets(df: DataFrame, column: str) -> list[int]:
+    """The distinct bucket numbers in ``df``; at most the bucket count."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+
+
+def stored_buckets(spark: SparkSession, path: str, schema: T.StructType, column: str, buckets: list[int]) -> DataFrame:
+    """The stored rows of the given buckets only (a partition filter)."""
+    return read_or_empty(spark, path, schema).where(F.col(column).isin(buckets))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage, so it no longer depends on the tables it was read from."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def overwrite_buckets(df: DataFrame, path: str, column: str, buckets: list[int]) -> None:
+    """Replace the partitions ``buckets`` of the table at ``path`` with the
+    rows of ``df`` (which holds rows of those buckets only). A touched bucket
+    left without rows is replaced by an empty partition."""
+    if not buckets:
+        return
+    (
+        df.repartition(F.col(column))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    present = set(touched_buckets(df, column))
+    empty = df.drop(column).limit(0)
+    for bucket in buckets:
+        if bucket not in present:
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={bucket}")
