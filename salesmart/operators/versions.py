@@ -4,11 +4,14 @@ The order feeds are change logs: a key can appear several times with growing
 ``modified_date``, and some rows are exact repeats. The current table keeps,
 per key, the row with the latest ``modified_date``.
 
-This is an aggregate, not a ranking window: ``max`` over a struct whose first
-field is the version stamp picks the latest row, and Spark computes it with a
-partial aggregation before the shuffle. Repeats and old versions therefore
-collapse inside each map task, so even a key (or a group of copies) holding a
-large share of the feed never lands whole in one task.
+This is an aggregate, not a ranking window: per key, ``max(modified_date)``
+and, for every other column, ``max_by(column, modified_date)``. Spark computes
+it with a partial aggregation before the shuffle, so repeats and old versions
+collapse inside each map task, and even a key (or a group of copies) holding a
+large share of the feed never lands whole in one task. Because each column is
+its own aggregate, Catalyst drops the ones a job never reads, together with
+their columns in the Parquet scan, and fixed-width columns aggregate in a hash
+table instead of by sorting.
 """
 
 from __future__ import annotations
@@ -26,10 +29,11 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str = "modified
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != version]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(version, *rest)).alias("_latest"))
-    return latest.select(
-        *[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns]
+    latest = df.groupBy(*keys).agg(
+        F.max(version).alias(version),
+        *[F.max_by(c, version).alias(c) for c in rest],
     )
+    return latest.select(*df.columns)
 
 
 def drop_repeats(df: DataFrame, key: list[str]) -> DataFrame:
