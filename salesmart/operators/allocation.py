@@ -3,14 +3,14 @@
 Freight goes to lines in proportion to weight times quantity; tax in
 proportion to the line's share of the order subtotal.
 
-The per-order weight sums are taken with a window over the order. The lines
-arrive partitioned by order (the fact is built by a join on order_id, and the
-product dimension is broadcast), so the window adds no shuffle and the lines
-are read once. An order's line count is bounded by the business, not by the
-size of the feed; for feeds where single orders can be huge,
-``per_order="aggregate"`` computes the sums as a partial aggregate joined
-back instead, which never puts one order in one task but reads the lines
-twice.
+The per-order weight sums are a partial aggregate per order (computed in
+each map task before the shuffle) joined back to the lines with an inner
+join. No order is ever gathered in one task: if one order carries a large
+share of all lines, adaptive execution splits its partition of the lines
+side and repeats the order's single totals row for each split. The window
+form (``per_order="window"``) reads the lines once and is faster when the
+lines already arrive partitioned by order, but it puts every line of an
+order in one task, so it suits only feeds whose orders are known to be small.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def with_freight_share(
     weight: str = "weight",
     quantity: str = "quantity",
     output: str = "line_freight",
-    per_order: str = "window",
+    per_order: str = "aggregate",
 ) -> DataFrame:
     """Add ``output``: the line's share of ``amount`` by weight * quantity.
 

@@ -280,9 +280,10 @@ def costed_lines(fact: DataFrame, dim: DataFrame) -> DataFrame:
     their tax share is still taken of the full order subtotal.
 
     Spark broadcasts the dimension while its estimated size is under the
-    broadcast threshold, keeping the fact's order partitioning for the
-    per-order freight sums; beyond it the join shuffles on product_id and
-    adaptive execution splits the partitions of best-selling products.
+    broadcast threshold; beyond it the join shuffles on product_id and
+    adaptive execution splits the partitions of best-selling products. The
+    per-order freight sums are a partial aggregate joined back, so a very
+    large order is split the same way.
     """
     products = dim.select(
         "product_id",

@@ -47,3 +47,21 @@ def test_offer_matrix_order(spark, odd_dir):
     as_key = [(o is not None, o or 0, q is not None, q or 0) for o, q in rows]
     assert as_key == sorted(as_key)
     assert not [r for r in rows if r[0] == 2 and r[1] is not None and r[1] < 11]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_freight_window_and_aggregate_forms_agree(spark, request, folder):
+    from salesmart.operators.allocation import with_freight_share
+    from salesmart.sources.tables import SourceTables
+
+    t = SourceTables(spark, request.getfixturevalue(folder))
+    fact = jobs.load_sales_fact(t)
+    lines = fact.where("product_id IS NOT NULL").join(
+        jobs.load_product_dim(t).select("product_id", "weight"), "product_id", "inner"
+    )
+
+    def rows(mode):
+        df = with_freight_share(lines, per_order=mode).select("order_id", "line_id", "line_freight")
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows("window") == rows("aggregate")
