@@ -108,3 +108,54 @@ def test_late_alerts_are_never_repeated(spark, odd_dir, run_dir):
     assert len(expected) > 0
     assert _rows(alerts) == expected
     assert alerts.count() == alerts.select("line_id", "modified_date").distinct().count()
+
+
+def _header(order_id, day, territory_id, stamp):
+    from datetime import datetime
+    from decimal import Decimal
+
+    money = Decimal("10.0000")
+    return (order_id, datetime(2024, 1, day), datetime(2024, 1, day + 1), 5, True, 7, territory_id,
+            money, money, money, money, None, datetime(2024, 1, day, stamp))
+
+
+def _line(order_id, line_id, qty, offer_id, stamp, day=1):
+    from datetime import datetime
+    from decimal import Decimal
+
+    return (order_id, line_id, None, qty, 900, offer_id, Decimal("2.0000"), 0.0,
+            Decimal(qty * 2).quantize(Decimal("0.000001")), datetime(2024, 1, day, stamp))
+
+
+def test_fact_merge_handles_moves_late_versions_and_orphans(spark, run_dir):
+    """Made-up rows: a line that moves to another order, an older version
+    arriving after a newer one, a line whose header comes later, repeats."""
+    from salesmart.plans import marts
+    from salesmart.sources.schemas import OFFER, ORDER_DETAIL, ORDER_HEADER, TERRITORY
+
+    territory = spark.createDataFrame([(1, "North", "XX", "G", None)], TERRITORY)
+    offer = spark.createDataFrame(
+        [(1, "No Discount", 0.0, "t", "c", None, None, 0, None), (2, "Volume", 0.02, "t", "c", None, None, 11, 14)], OFFER
+    )
+    h = lambda rows: spark.createDataFrame(rows, ORDER_HEADER)
+    d = lambda rows: spark.createDataFrame(rows, ORDER_DETAIL)
+    batches = [
+        # Order 1 with lines 10 and 11; line 12 belongs to order 3, whose header is not there yet.
+        (h([_header(1, 1, 1, 1)]), d([_line(1, 10, 5, 2, 1), _line(1, 11, 20, 2, 1), _line(3, 12, 1, 1, 1)])),
+        # Line 11 moves to order 2; line 10's newer version; an exact repeat of line 12.
+        (h([_header(2, 2, 9, 1)]), d([_line(2, 11, 20, 2, 5), _line(1, 10, 15, 2, 6), _line(3, 12, 1, 1, 1)])),
+        # Line 10's older version arrives late; order 3's header arrives; order 1 is corrected.
+        (h([_header(3, 3, 1, 2), _header(1, 1, 1, 9)]), d([_line(1, 10, 5, 2, 3)])),
+    ]
+    store = FactStore(f"{run_dir}/store")
+    for headers, lines in batches:
+        merge_batch(tag_feeds(headers, lines), store, territory, offer, buckets=3)
+    all_headers = batches[0][0].unionByName(batches[1][0]).unionByName(batches[2][0])
+    all_lines = batches[0][1].unionByName(batches[1][1]).unionByName(batches[2][1])
+    expected = marts.sales_fact(
+        marts.current_orders(all_headers), marts.repair_offers(marts.current_order_lines(all_lines)), territory, offer
+    )
+    got = read_streamed_fact(spark, store.root)
+    assert _rows(got) == _rows(expected)
+    placed = {(r["order_id"], r["line_id"], r["quantity"]) for r in got.collect()}
+    assert placed == {(1, 10, 15), (2, 11, 20), (3, 12, 1)}
