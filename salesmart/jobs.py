@@ -297,6 +297,18 @@ def sales_by_territory(spark: SparkSession, base: str) -> DataFrame:
     return reports.sales_by_territory(load_line_profit(_tables(spark, base)))
 
 
+def fulfilment_lag(spark: SparkSession, base: str, late_after_days: int = reports.LATE_SHIP_DAYS) -> DataFrame:
+    """Days from order to shipment per territory and month."""
+    t = _tables(spark, base)
+    return reports.fulfilment_lag(load_current_orders(t), t.territory, late_after_days)
+
+
+def online_vs_store_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Online against offline sales per territory and season."""
+    t = _tables(spark, base)
+    return reports.online_vs_store_sales(load_line_profit(t), load_current_orders(t))
+
+
 def top_products(spark: SparkSession, base: str, k: int = reports.TOP_K) -> DataFrame:
     """Best-selling products per territory and season."""
     return reports.top_products(load_line_profit(_tables(spark, base)), k)

@@ -17,6 +17,9 @@ from salesmart.operators.lookups import enrich
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 HOT_PRODUCT = 1007
 TOP_K = 5
+# An order counts as shipped late when it ships more than this many days
+# after its order date.
+LATE_SHIP_DAYS = 7
 
 SUM_TYPE = "decimal(29,4)"
 
@@ -285,3 +288,44 @@ def tax_reconciliation(fact: DataFrame, dim: DataFrame) -> DataFrame:
         (F.col("order_tax") - F.col("allocated")).cast("decimal(30,4)").alias("gap"),
         "dropped_lines",
     )
+
+
+# --------------------------------------------------------------- fulfilment
+
+
+def fulfilment_lag(orders: DataFrame, territory: DataFrame, late_after_days: int = LATE_SHIP_DAYS) -> DataFrame:
+    """Per territory and order month: dated current orders, mean and longest
+    whole days from order date to ship date, and how many (and what share)
+    shipped more than ``late_after_days`` days after they were ordered."""
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_date", "ship_date", "territory_id")
+    named = enrich(dated, territory, "territory_id", {"territory_name": "name"}, "territory")
+    order_day = F.col("order_date").cast("date")
+    ship_days = F.datediff(F.col("ship_date").cast("date"), order_day)
+    grouped = (
+        named.select("territory_name", F.trunc(order_day, "month").alias("order_month"), ship_days.alias("ship_days"))
+        .groupBy("territory_name", "order_month")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.avg("ship_days").alias("avg_ship_days"),
+            F.max("ship_days").alias("max_ship_days"),
+            F.count(F.when(F.col("ship_days") > late_after_days, F.lit(1))).alias("late_order_count"),
+        )
+    )
+    return grouped.withColumn("late_share", _ratio(F.col("late_order_count"), F.col("order_count")))
+
+
+def online_vs_store_sales(profit: DataFrame, orders: DataFrame) -> DataFrame:
+    """Online against offline orders per territory and season: orders, lines,
+    units, revenue, profit, margin and the share of lines sold at a discount.
+    The channel comes from the current order header of each line."""
+    channel = orders.select("order_id", "online_order")
+    joined = profit.join(channel, "order_id", "inner")
+    grouped = joined.groupBy("online_order", "territory_name", "season").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_total").alias("revenue"),
+        F.sum("total_profit").alias("profit"),
+        F.avg(F.col("discount_flag").cast("double")).alias("discounted_share"),
+    )
+    return grouped.withColumn("margin", _ratio(F.col("profit"), F.col("revenue")))

@@ -45,12 +45,14 @@ REPORTS = [
     "hot_product_daily",
     "discount_uplift_test",
     "tax_reconciliation",
+    "fulfilment_lag",
+    "online_vs_store_sales",
 ]
 # Sums over freight shares inherit their tie tolerance, one unit of the fourth
 # decimal per line at most.
 FREIGHT_SUMS = {"sales_by_territory": 0.01, "freight_reconciliation": 0.01, "sales_by_discount": 0.01,
                 "top_products": 0.0, "monthly_sales_cube": 0.01, "margin_by_subcategory": 0.01,
-                "sales_by_weekday": 0.01}
+                "sales_by_weekday": 0.01, "online_vs_store_sales": 0.01}
 
 
 @pytest.mark.parametrize("name", QUALITY + REPORTS + ["freight_reconciliation"])
