@@ -309,6 +309,11 @@ def online_vs_store_sales(spark: SparkSession, base: str) -> DataFrame:
     return reports.online_vs_store_sales(load_line_profit(t), load_current_orders(t))
 
 
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Repeat ordering by month of the customer's first order."""
+    return reports.customer_cohorts(load_current_orders(_tables(spark, base)))
+
+
 def top_products(spark: SparkSession, base: str, k: int = reports.TOP_K) -> DataFrame:
     """Best-selling products per territory and season."""
     return reports.top_products(load_line_profit(_tables(spark, base)), k)

@@ -329,3 +329,33 @@ def online_vs_store_sales(profit: DataFrame, orders: DataFrame) -> DataFrame:
         F.avg(F.col("discount_flag").cast("double")).alias("discounted_share"),
     )
     return grouped.withColumn("margin", _ratio(F.col("profit"), F.col("revenue")))
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first dated current order:
+    per cohort and whole months since that month, how many of the cohort's
+    customers ordered, and that count as a share of the cohort.
+
+    Orders collapse to distinct (customer, month) pairs before any join, so
+    a customer with a very large number of orders contributes at most one
+    row per month."""
+    active = (
+        orders.where(F.col("order_date").isNotNull())
+        .select("customer_id", F.trunc(F.col("order_date").cast("date"), "month").alias("month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    counts = (
+        active.join(first, "customer_id", "inner")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return counts.join(sizes, "cohort_month", "inner").select(
+        "cohort_month",
+        "months_since",
+        "active_customers",
+        "cohort_size",
+        _ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
+    )

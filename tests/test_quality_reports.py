@@ -47,6 +47,7 @@ REPORTS = [
     "tax_reconciliation",
     "fulfilment_lag",
     "online_vs_store_sales",
+    "customer_cohorts",
 ]
 # Sums over freight shares inherit their tie tolerance, one unit of the fourth
 # decimal per line at most.
