@@ -22,6 +22,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Checkpointed frames (each stream micro-batch makes a few) are deleted once
+    # the driver drops them, so a long-running stream does not fill the folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (keys already alerted) kept in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
