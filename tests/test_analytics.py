@@ -58,7 +58,7 @@ def test_quantiles_are_values_near_their_rank(spark, small_dir):
             assert lo - slack <= target <= hi + slack
 
 
-def test_approx_top_products_contract(spark, medium_dir):
+def test_approx_top_products_error_bounds(spark, medium_dir):
     k = analytics.TOP_K
     got = {r.product_id: r.est_units for r in jobs.approx_top_products(spark, medium_dir).collect()}
     exact = {r.product_id: r.u for r in jobs.current_order_lines(spark, medium_dir)
