@@ -314,6 +314,14 @@ def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_cohorts(load_current_orders(_tables(spark, base)))
 
 
+def price_change_impact(
+    spark: SparkSession, base: str, window_days: int = reports.PRICE_CHANGE_WINDOW_DAYS
+) -> DataFrame:
+    """Units sold before and after each list-price change."""
+    t = _tables(spark, base)
+    return reports.price_change_impact(load_current_lines(t), load_current_orders(t), t.price_history, window_days)
+
+
 def top_products(spark: SparkSession, base: str, k: int = reports.TOP_K) -> DataFrame:
     """Best-selling products per territory and season."""
     return reports.top_products(load_line_profit(_tables(spark, base)), k)

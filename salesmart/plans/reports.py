@@ -20,6 +20,8 @@ TOP_K = 5
 # An order counts as shipped late when it ships more than this many days
 # after its order date.
 LATE_SHIP_DAYS = 7
+# Days on each side of a list-price change over which sales are compared.
+PRICE_CHANGE_WINDOW_DAYS = 28
 
 SUM_TYPE = "decimal(29,4)"
 
@@ -359,3 +361,52 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
         "cohort_size",
         _ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
     )
+
+
+def list_price_changes(history: DataFrame) -> DataFrame:
+    """Each start of a price period whose list price differs from the
+    product's previous period: product_id, change_date, old and new price.
+    The window runs over the price history, a few rows per product."""
+    periods = history.dropDuplicates(["product_id", "start_date"]).select("product_id", "start_date", "list_price")
+    previous = F.lag("list_price").over(Window.partitionBy("product_id").orderBy("start_date"))
+    return (
+        periods.withColumn("old_price", previous)
+        .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("list_price")))
+        .select(
+            "product_id",
+            F.col("start_date").cast("date").alias("change_date"),
+            "old_price",
+            F.col("list_price").alias("new_price"),
+        )
+    )
+
+
+def price_change_impact(
+    lines: DataFrame, orders: DataFrame, history: DataFrame, window_days: int = PRICE_CHANGE_WINDOW_DAYS
+) -> DataFrame:
+    """Units of the product sold in the ``window_days`` days before each
+    list-price change and in the ``window_days`` days from it, with the
+    relative change. Lines are first reduced to units per product and day,
+    so the join with the changes never sees more than one row per product
+    and day, however many lines the best seller has."""
+    dated = orders.where(F.col("order_date").isNotNull()).select(
+        "order_id", F.col("order_date").cast("date").alias("day")
+    )
+    daily = (
+        lines.select("order_id", "product_id", "quantity")
+        .join(dated, "order_id", "inner")
+        .groupBy("product_id", "day")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    changes = list_price_changes(history)
+    near = (F.col("day") >= F.date_sub(F.col("change_date"), window_days)) & (
+        F.col("day") < F.date_add(F.col("change_date"), window_days)
+    )
+    joined = changes.join(daily, (changes["product_id"] == daily["product_id"]) & near, "left").drop(daily["product_id"])
+    before = F.sum(F.when(F.col("day") < F.col("change_date"), F.col("units")))
+    after = F.sum(F.when(F.col("day") >= F.col("change_date"), F.col("units")))
+    grouped = joined.groupBy("product_id", "change_date", "old_price", "new_price").agg(
+        F.coalesce(before, F.lit(0)).cast("bigint").alias("units_before"),
+        F.coalesce(after, F.lit(0)).cast("bigint").alias("units_after"),
+    )
+    return grouped.withColumn("unit_change", _ratio(F.col("units_after") - F.col("units_before"), F.col("units_before")))

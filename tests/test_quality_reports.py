@@ -48,6 +48,7 @@ REPORTS = [
     "fulfilment_lag",
     "online_vs_store_sales",
     "customer_cohorts",
+    "price_change_impact",
 ]
 # Sums over freight shares inherit their tie tolerance, one unit of the fourth
 # decimal per line at most.
