@@ -59,6 +59,34 @@ def test_streamed_fact_equals_batch_fact_across_a_restart(spark, odd_dir, run_di
     assert _rows(again) == expected
 
 
+def test_streamed_line_profit_equals_batch_view(spark, small_dir, run_dir):
+    from salesmart.plans import marts
+    from salesmart.streaming.sales_fact import read_streamed_line_profit
+
+    t = SourceTables(spark, small_dir)
+    dim = marts.clean_product_dim(marts.product_dim(t.product, t.subcategory, t.category))
+    header_feed, detail_feed = f"{run_dir}/feed/header", f"{run_dir}/feed/detail"
+    old_h, new_h = _split(t.order_header)
+    old_d, new_d = _split(t.order_detail)
+    _land(old_h, header_feed)
+    _land(old_d, detail_feed)
+    root = f"{run_dir}/store"
+    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, buckets=8, max_files_per_trigger=2, dim=dim)
+    _land(new_h, header_feed, "append")
+    _land(new_d, detail_feed, "append")
+    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, buckets=8, max_files_per_trigger=2, dim=dim)
+    got, want = _rows(read_streamed_line_profit(spark, root)), _rows(jobs.line_profit(spark, small_dir))
+    assert len(got) == len(want)
+    # Freight shares are rounded doubles; sums taken in another order may
+    # land on the other side of an exact rounding tie.
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, (int, float)) or hasattr(a, "quantize"):
+                assert abs(float(a) - float(b)) <= 0.0001 + 1e-9 * abs(float(b))
+            else:
+                assert a == b
+
+
 def test_fact_merge_is_order_free_and_idempotent(spark, odd_dir, run_dir):
     t = SourceTables(spark, odd_dir)
     old_h, new_h = _split(t.order_header)
