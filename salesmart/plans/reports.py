@@ -99,13 +99,22 @@ def season_category_sales(profit: DataFrame) -> DataFrame:
 def monthly_sales_cube(profit: DataFrame) -> DataFrame:
     """Revenue and profit for every grouping set of month, territory and
     category; ``grouping_id`` flags the rolled-up columns (4 month, 2
-    territory, 1 category)."""
+    territory, 1 category).
+
+    The lines are first summed per (month, territory, category), with a
+    partial aggregation before the shuffle; the cube then expands those few
+    rows into the eight grouping sets instead of expanding every line."""
     monthly = profit.withColumn("order_month", F.trunc("order_date", "month"))
-    return monthly.cube("order_month", "territory_name", "category_name").agg(
+    finest = monthly.groupBy("order_month", "territory_name", "category_name").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("line_total").alias("_revenue"),
+        F.sum("total_profit").alias("_profit"),
+    )
+    return finest.cube("order_month", "territory_name", "category_name").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("line_total").alias("revenue"),
-        F.sum("total_profit").alias("profit"),
+        F.sum("_lines").cast("bigint").alias("line_count"),
+        F.sum("_revenue").cast(SUM_TYPE).alias("revenue"),
+        F.sum("_profit").cast(SUM_TYPE).alias("profit"),
     )
 
 
