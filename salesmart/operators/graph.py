@@ -1,13 +1,11 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as the node's own id; each round every node takes the smallest
-label among itself and its neighbours, until no label changes. The result is
-the smallest node id of each component, whatever the number of rounds. Each
-round is a join and an aggregate (computed partially before its shuffle, so a
-hub node linked to many others is not gathered in one task). The labels of
-every round are checkpointed to the folder named by ``spark.checkpoint.dir``,
-which cuts the lineage and lets a lost executor's work be recovered from
-shared storage.
+The edges are rewritten until every component is a star around its smallest
+node. A step links the larger neighbours of each node to its smallest one, then
+does the same with the smaller neighbours. The distance to the centre shrinks by
+a factor with every round, so even a long chain takes only a few of them. Rounds
+are joins and aggregates with partial sums, so a node with many neighbours is
+shared by many tasks, and each round's edges are written to the shared folder.
 """
 
 from __future__ import annotations
@@ -15,29 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.sources.scratch import written
 
-MAX_ROUNDS = 1000
+
+def _linked_to_smallest(edges: DataFrame) -> DataFrame:
+    """Each edge's far end (``dst``) and the smallest of ``src`` and its neighbours."""
+    smallest = edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("root"))
+    return edges.join(smallest, "src")
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One step over the larger and one over the smaller neighbours."""
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    larger = (
+        _linked_to_smallest(edges.unionByName(back))
+        .where("dst > src")
+        .select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+        .distinct()
+    )
+    near = _linked_to_smallest(larger)
+    own = near.select("src", F.col("root").alias("dst"))
+    return near.select(F.col("dst").alias("src"), F.col("root").alias("dst")).unionByName(own).where("src > dst").distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.
     Returns (node, component) with component = smallest node id reachable."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        previous = labels.withColumnRenamed("label", "_previous")
-        changed = updated.join(previous, "node").where(F.col("label") != F.col("_previous")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    links = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = written(links.where("src > dst").distinct(), "component-edges")
+    state = F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))
+    before = links.agg(*state).first()
+    while before[0]:
+        links = written(_round(links), "component-edges")
+        after = links.agg(*state).first()
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+        before = after
+    named = nodes.select(F.col(node).alias("src")).distinct()
+    return named.join(links, "src", "left").select(F.col("src").alias(node), F.coalesce("dst", "src").alias("component"))
