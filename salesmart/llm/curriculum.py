@@ -62,7 +62,12 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], most_repeats:
 
 
 def _laid_out(docs: DataFrame, schedules: Sequence[Schedule], most_repeats: int) -> DataFrame:
-    """The documents of each source laid end to end in an order by hash; ``start`` is the words before one."""
+    """The documents of each source laid end to end in an order by hash.
+
+    ``start`` has the words before a document. Sources are dealt into blocks of
+    about ``BLOCK_ROWS`` rows, with ``before`` words before one and
+    ``block_size`` in it, so that no task orders a whole source.
+    """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     key = F.xxhash64("doc_id", "source", "text")
     sized = written(docs.select("doc_id", "source", key.alias("row_key"), size.alias("size")), "mix-sizes")
@@ -79,11 +84,9 @@ def _laid_out(docs: DataFrame, schedules: Sequence[Schedule], most_repeats: int)
     place = ["source_number", "block"]
     blocks = rows.groupBy(*place).agg(F.sum("size").alias("block_size"))
     before = F.sum("block_size").over(Window.partitionBy("source_number").orderBy("block")) - F.col("block_size")
-    # Documents that are long against the target come first, so that the target is met among short ones.
-    long_one = F.when(F.col("size") > 0.02 * F.col("target"), -F.col("size")).asc_nulls_last()
-    order = Window.partitionBy(*place).orderBy(long_one, F.xxhash64("row_key"), "row_key").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("inside", F.sum("size").over(order) - F.col("size")).join(blocks.select(*place, before.alias("before")), place)
-    return rows.withColumn("start", F.col("before") + F.col("inside")).drop("block", "blocks", "before", "inside")
+    order = Window.partitionBy(*place).orderBy(F.xxhash64("row_key"), "row_key").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("inside", F.sum("size").over(order) - F.col("size")).join(blocks.select(*place, "block_size", before.alias("before")), place)
+    return rows.withColumn("start", F.col("before") + F.col("inside")).drop("block", "blocks", "inside")
 
 
 def mix_plan(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT, most_repeats: int = 3) -> DataFrame:
@@ -94,23 +97,32 @@ def mix_plan(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT, m
     source_number, source_size, target, copies, and start (words of the source
     before the document). Only some numbers per source reach the driver.
 
-    The documents of a source are read in an order by hash, again and again
-    while they fit the target. What is then missing is filled by the document
-    whose size comes nearest to it, if that brings the source nearer to its
-    target. Documents without words are never read. Equal rows are read apart.
+    All documents of a source are read as often as the target allows. For what
+    then remains, they are read in an order by hash; where the words run out,
+    within one block, those that still fit are taken, more than once if the
+    block has too few. Documents without words are
+    never read. Equal rows are read apart.
     """
     laid = written(_laid_out(docs, schedules, most_repeats), "mix-order")
-    passes = F.floor((F.col("target") - F.col("start") - F.col("size") + 1e-6) / F.greatest("source_size", F.lit(1))) + 1
-    copies = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(passes, F.lit(most_repeats)))).otherwise(0)
-    laid = laid.withColumn("copies", copies.cast("int"))
-    missing = laid.groupBy("source_number").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
-    off = F.abs(F.col("size") - F.col("missing"))
-    filler = laid.where((F.col("size") > 0) & (F.col("copies") < most_repeats)).join(missing, "source_number").where(off < F.col("missing"))
-    filler = filler.groupBy("source_number").agg(F.min(F.struct(off.alias("off"), "start")).alias("f"))
-    # Documents with words have a start of their own.
-    rows = laid.join(filler, "source_number", "left")
-    more = F.coalesce((F.col("size") > 0) & (F.col("start") == F.col("f.start")), F.lit(False)).cast("int")
-    return rows.withColumn("copies", F.col("copies") + more).drop("f")
+    full = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(most_repeats)).cast("int")
+    laid = laid.withColumn("copies", F.when(F.col("size") > 0, full).otherwise(0))
+    laid = laid.withColumn("rest", F.col("target") - full * F.col("source_size") - F.col("before"))
+    last_block = (F.col("rest") >= 0) & (F.col("rest") < F.col("block_size"))
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("start", kind="stable")
+        left, more = rows["rest"].iloc[0], np.zeros(len(rows), dtype=np.int32)
+        for _ in range(most_repeats - rows["copies"].max()):
+            for i, size in enumerate(rows["size"]):
+                if 0 < size <= left:
+                    left -= size
+                    more[i] += 1
+        return rows.assign(copies=rows["copies"] + more)
+
+    whole = (F.col("rest") >= F.col("block_size")) & (F.col("size") > 0) & (F.col("copies") < most_repeats)
+    others = laid.where(~last_block).withColumn("copies", F.col("copies") + whole.cast("int"))
+    filled = laid.where(last_block).groupBy("source_number").applyInPandas(fill, laid.schema)
+    return others.unionByName(filled).drop("rest", "before", "block_size")
 
 
 def training_order(docs: DataFrame, plan: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT) -> DataFrame:
@@ -130,7 +142,7 @@ def training_order(docs: DataFrame, plan: DataFrame, schedules: Sequence[Schedul
     taken = plan.where("copies > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     share = (F.col("pass") * F.col("source_size") + F.col("start") + F.col("size") / 2) / F.col("target")
     taken = taken.select(F.col("row_key").alias("_key"), place("source_number", share).alias("position"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_key"])
+    keyed = docs.drop("position").withColumn("_key", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_key"])
     return keyed.join(taken, "_key").drop("_key").repartitionByRange("position").sortWithinPartitions("position")
 
 

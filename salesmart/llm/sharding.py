@@ -27,46 +27,48 @@ def _directory(rows: DataFrame, start: int, stop: int, limit: int) -> DataFrame:
     The depth is null where even ``stop`` bits leave a shard over ``limit``.
     """
     sums = F.sum("bytes").alias("bytes"), F.min("low").alias("low"), F.max("high").alias("high")
-    cells = rows.select(_prefix("bits", HASH_BITS, stop).alias("cell"), "bytes", F.col("bits").alias("low"), F.col("bits").alias("high"))
-    cells = cells.groupBy("cell").agg(*sums)
-    levels = cells.withColumn("depth", F.explode(F.sequence(F.lit(start), F.lit(stop))))
-    levels = levels.withColumn("prefix", _prefix("cell", stop, F.col("depth")))
-    fits = levels.groupBy("depth", "prefix").agg(*sums).where((F.col("bytes") <= limit) | (F.col("low") == F.col("high")))
-    found = levels.select("cell", "depth", "prefix").join(fits, ["depth", "prefix"]).groupBy("cell").agg(
-        F.min(F.struct("depth", "prefix", F.col("bytes").alias("shard_bytes"))).alias("leaf")
+    cells = rows.select(_prefix("_bits", HASH_BITS, stop).alias("_cell"), "bytes", F.col("_bits").alias("low"), F.col("_bits").alias("high"))
+    cells = cells.groupBy("_cell").agg(*sums)
+    levels = cells.withColumn("_depth", F.explode(F.sequence(F.lit(start), F.lit(stop))))
+    levels = levels.withColumn("_prefix", _prefix("_cell", stop, F.col("_depth")))
+    fits = levels.groupBy("_depth", "_prefix").agg(*sums).where((F.col("bytes") <= limit) | (F.col("low") == F.col("high")))
+    found = levels.select("_cell", "_depth", "_prefix").join(fits, ["_depth", "_prefix"]).groupBy("_cell").agg(
+        F.min(F.struct("_depth", "_prefix", F.col("bytes").alias("shard_bytes"))).alias("leaf")
     )
-    return cells.select("cell").join(found, "cell", "left").select("cell", "leaf.*")
+    return cells.select("_cell").join(found, "_cell", "left").select("_cell", "leaf.*")
 
 
 def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int) -> DataFrame:
     """``df`` with ``bytes``, the row's ``size``, and its ``shard`` and ``shard_bytes``.
 
+    Columns of these names are replaced.
+
     ``shard`` is ``s`` and the bits of the prefix. The rows of a shard have at
     most ``limit`` bytes together; a single row over the limit is a shard of its
     own. Rows equal in all ``keys`` have one hash. If they don't fit together,
     each task deals its share of them into parts that do, named after the task.
     Nulls are hashed like other values, and a null size counts as 0.
     """
-    names = df.columns
-    rows = df.withColumns({"bytes": F.coalesce(size, F.lit(0)).cast("long"), "bits": F.xxhash64(*keys).bitwiseAND(F.lit((1 << HASH_BITS) - 1))})
+    names = [c for c in df.columns if c not in ("bytes", "shard", "shard_bytes")]
+    rows = df.withColumns({"bytes": F.coalesce(size, F.lit(0)).cast("long"), "_bits": F.xxhash64(*keys).bitwiseAND(F.lit((1 << HASH_BITS) - 1))})
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     start, stop, open_rows = 0, min(HASH_BITS, max(0, math.ceil(math.log2(max(total, 1) / limit))) + SPARE_BITS), rows
-    placed = rows.withColumns({"depth": F.lit(None).cast("int"), "prefix": F.lit(None).cast("long"), "shard_bytes": F.lit(None).cast("long")})
+    placed = rows.withColumns({"_depth": F.lit(None).cast("int"), "_prefix": F.lit(None).cast("long"), "shard_bytes": F.lit(None).cast("long")})
     while True:
-        cell = _prefix("bits", HASH_BITS, stop)
+        cell = _prefix("_bits", HASH_BITS, stop)
         directory = _directory(open_rows, start, stop, limit)
-        new = directory.select(F.col("cell"), *(F.col(c).alias(f"new_{c}") for c in ("depth", "prefix", "shard_bytes")))
-        placed = placed.withColumn("cell", cell).join(new, "cell", "left").select(
-            *names, "bytes", "bits", *(F.coalesce(c, f"new_{c}").alias(c) for c in ("depth", "prefix", "shard_bytes"))
+        new = directory.select(F.col("_cell"), *(F.col(c).alias(f"_new_{c}") for c in ("_depth", "_prefix", "shard_bytes")))
+        placed = placed.withColumn("_cell", cell).join(new, "_cell", "left").select(
+            *names, "bytes", "_bits", *(F.coalesce(c, f"_new_{c}").alias(c) for c in ("_depth", "_prefix", "shard_bytes"))
         )
-        state = directory.agg(F.count_if(F.isnull("depth")), F.count_if(F.col("shard_bytes") > limit)).first()
+        state = directory.agg(F.count_if(F.isnull("_depth")), F.count_if(F.col("shard_bytes") > limit)).first()
         if not state[0] or stop == HASH_BITS:
             break
-        deeper = directory.where("depth is null").select("cell")
-        open_rows = open_rows.withColumn("cell", cell).join(deeper, "cell", "left_semi").drop("cell")
+        deeper = directory.where("_depth is null").select("_cell")
+        open_rows = open_rows.withColumn("_cell", cell).join(deeper, "_cell", "left_semi").drop("_cell")
         start, stop = stop, min(HASH_BITS, stop + 2 * SPARE_BITS)
-    path = F.when(F.col("depth") > 0, F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0"))).otherwise("")
-    placed = placed.withColumn("shard", F.concat(F.lit("s"), path)).drop("depth", "prefix")
+    path = F.when(F.col("_depth") > 0, F.lpad(F.bin("_prefix"), F.col("_depth"), F.lit("0"))).otherwise("")
+    placed = placed.withColumn("shard", F.concat(F.lit("s"), path)).drop("_depth", "_prefix")
     if state[1]:
         over = F.col("shard_bytes") > limit
         placed = placed.where(~over).unionByName(_dealt(placed.where(over), limit))
@@ -75,11 +77,11 @@ def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int) -> Dat
 
 def _dealt(rows: DataFrame, limit: int) -> DataFrame:
     """Rows of shards that no bit can split, in parts of at most ``limit`` bytes or one row."""
-    rows = rows.withColumn("task", F.spark_partition_id())
-    most = Window.partitionBy("bits", "task")
+    rows = rows.withColumn("_task", F.spark_partition_id())
+    most = Window.partitionBy("_bits", "_task")
     number = F.row_number().over(most.orderBy("bytes")) - 1
     part = F.floor(number / F.greatest(F.lit(1), F.floor(F.lit(limit) / F.greatest(F.lit(1), F.max("bytes").over(most)))))
-    rows = rows.withColumn("shard", F.concat_ws("-", "shard", "task", part)).drop("task")
+    rows = rows.withColumn("shard", F.concat_ws("-", "shard", "_task", part)).drop("_task")
     return rows.withColumn("shard_bytes", F.sum("bytes").over(Window.partitionBy("shard")))
 
 
