@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators import baskets
+from salesmart.operators.graph import connected_components
 from salesmart.plans import analytics
 from salesmart.operators.lookups import enrich
 from tests.oracle import assert_matches, duckdb_rows
@@ -189,3 +190,16 @@ def test_segments_separate_clear_groups(spark):
     assert len({seg[i] for i in range(20)}) == 1
     assert len({seg[100 + i] for i in range(20)}) == 1
     assert seg[0] != seg[100]
+
+
+def test_a_long_chain_is_one_component(spark):
+    nodes = spark.range(1, 2002).withColumnRenamed("id", "node")
+    edges = nodes.where("node < 2000").selectExpr("node as src", "node + 1 as dst")
+    sizes = connected_components(nodes, edges).groupBy("component").count().collect()
+    assert {tuple(r) for r in sizes} == {(1, 2000), (2001, 1)}
+
+
+def test_pairs_of_a_large_repeated_order(spark):
+    lines = spark.range(5).crossJoin(spark.range(30).withColumnRenamed("id", "product_id")).withColumnRenamed("id", "order_id")
+    pairs = baskets.frequent_pairs(lines, 5)
+    assert pairs.count() == 30 * 29 and pairs.where("pair_orders <> 5 or lift <> 1").count() == 0
