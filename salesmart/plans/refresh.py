@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,13 +60,18 @@ def table_root(spark: SparkSession) -> str:
 # ----------------------------------------------------------------- builders
 
 
+def _moment(at: dt.datetime) -> Column:
+    """``at`` as it is written, whatever the time zones of the driver and the session."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def build_sales_fact(t: SourceTables, until: dt.datetime | None = None) -> DataFrame:
     """The fact from repaired current lines and current orders, optionally as
     recorded up to ``until``."""
     header, detail = t.order_header, t.order_detail
     if until is not None:
-        header = header.where(F.col("modified_date") <= F.lit(until))
-        detail = detail.where(F.col("modified_date") <= F.lit(until))
+        header = header.where(F.col("modified_date") <= _moment(until))
+        detail = detail.where(F.col("modified_date") <= _moment(until))
     lines = marts.repair_offers(marts.current_order_lines(detail))
     fact = marts.sales_fact(marts.current_orders(header), lines, t.territory, t.offer)
     return conform(fact, SALES_FACT)
@@ -129,16 +134,22 @@ def write_partitioned_line_profit(
 ) -> DataFrame:
     """Store line_profit partitioned by order month. With ``months`` only those
     partitions are rewritten (None stands for the undated orders); without, the
-    whole folder is replaced. Returns the stored rows."""
+    whole folder is replaced. A month that has lost its orders is emptied.
+    Returns the stored rows."""
     monthly = with_order_month(profit)
     if months is None:
-        monthly.write.mode("overwrite").partitionBy("order_month").parquet(path)
+        # A dynamic overwrite would keep the partitions of months without rows.
+        monthly.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_month").parquet(path)
     else:
         dated = [m for m in months if m is not None]
         pick = F.col("order_month").isin(*dated) if dated else F.lit(False)
         if None in months:
             pick = pick | F.col("order_month").isNull()
         overwrite_partitions(monthly.where(pick), path, ["order_month"])
+        present = {r[0] for r in monthly.where(pick).select("order_month").distinct().collect()}
+        for month in set(months) - present:
+            folder = f"order_month={month or '__HIVE_DEFAULT_PARTITION__'}"
+            monthly.drop("order_month").limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     return read_partitioned_line_profit(spark, path)
 
 
@@ -190,8 +201,8 @@ def merge_sales_fact(spark: SparkSession, t: SourceTables, root: str) -> DataFra
     mark = read_high_water(spark, "sales_fact")
     if mark is None:
         raise RuntimeError("sales_fact has no high-water mark; run initial_sales_fact first")
-    header_changes = t.order_header.where(F.col("modified_date") > F.lit(mark))
-    detail_changes = t.order_detail.where(F.col("modified_date") > F.lit(mark))
+    header_changes = t.order_header.where(F.col("modified_date") > _moment(mark))
+    detail_changes = t.order_detail.where(F.col("modified_date") > _moment(mark))
     new_mark = _max_modified(header_changes, detail_changes)
     if new_mark is None:
         return spark.table("sales_fact")
@@ -204,8 +215,8 @@ def merge_sales_fact(spark: SparkSession, t: SourceTables, root: str) -> DataFra
         .unionByName(stored.join(changed_lines, "line_id", "left_semi").select("order_id"))
         .distinct()
     )
-    header = t.order_header.where(F.col("modified_date") <= F.lit(new_mark))
-    detail = t.order_detail.where(F.col("modified_date") <= F.lit(new_mark))
+    header = t.order_header.where(F.col("modified_date") <= _moment(new_mark))
+    detail = t.order_detail.where(F.col("modified_date") <= _moment(new_mark))
     candidate_lines = (
         detail.join(affected, "order_id", "left_semi").select("line_id").unionByName(changed_lines).distinct()
     )
@@ -229,7 +240,7 @@ def upsert_sales_fact(
 
 
 def initial_price_ranges(spark: SparkSession, t: SourceTables, since: dt.datetime, root: str) -> DataFrame:
-    history = t.price_history.where(F.col("modified_date") <= F.lit(since))
+    history = t.price_history.where(F.col("modified_date") <= _moment(since))
     publish_table(spark, conform(price_ranges(history), PRICE_RANGES), "price_ranges_table", root)
     record_high_water(spark, "price_ranges_table", since, root)
     return spark.table("price_ranges_table")
@@ -241,12 +252,12 @@ def merge_price_ranges(spark: SparkSession, t: SourceTables, root: str) -> DataF
     mark = read_high_water(spark, "price_ranges_table")
     if mark is None:
         raise RuntimeError("price ranges have no high-water mark; run initial_price_ranges first")
-    changes = t.price_history.where(F.col("modified_date") > F.lit(mark))
+    changes = t.price_history.where(F.col("modified_date") > _moment(mark))
     new_mark = _max_modified(changes)
     if new_mark is None:
         return spark.table("price_ranges_table")
     changed = changes.select("product_id").distinct()
-    history = t.price_history.where(F.col("modified_date") <= F.lit(new_mark))
+    history = t.price_history.where(F.col("modified_date") <= _moment(new_mark))
     fresh = conform(price_ranges(history.join(changed, "product_id", "left_semi")), PRICE_RANGES)
     merged = spark.table("price_ranges_table").join(changed, "product_id", "left_anti").unionByName(fresh)
     publish_table(spark, merged, "price_ranges_table", root)

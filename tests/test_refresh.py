@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def test_refresh_table_publishes_and_rejects_unknown(spark, small_dir, root):
     assert current_location(spark, "sales_fact") != loc1
     assert _rows(first) == _rows(again) == _rows(jobs.sales_fact(spark, small_dir))
     with pytest.raises(refresh.UnknownTableError):
-        refresh.refresh_table(spark, t, "uProductInfo", root)
+        refresh.refresh_table(spark, t, "no_such_table", root)
 
 
 def test_nightly_refresh_counts_and_is_repeatable(spark, odd_dir, root):
@@ -88,3 +89,29 @@ def test_incremental_price_ranges_equal_full(spark, odd_dir, root, since):
     t = SourceTables(spark, odd_dir)
     merged = refresh.incremental_price_ranges(spark, t, since, root)
     assert _rows(merged) == _rows(jobs.price_ranges(spark, odd_dir))
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])
+def test_upsert_does_not_depend_on_the_local_time_zone(spark, odd_dir, root, zone, monkeypatch):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        t = SourceTables(spark, odd_dir)
+        merged = _rows(refresh.upsert_sales_fact(spark, t, dt.datetime(2024, 7, 1), root))
+        assert _rows(refresh.merge_sales_fact(spark, t, root)) == merged
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert merged == _rows(jobs.sales_fact(spark, odd_dir))
+
+
+def test_a_month_without_orders_is_emptied(spark, odd_dir):
+    profit = jobs.line_profit(spark, odd_dir)
+    months = [r[0] for r in refresh.with_order_month(profit).select("order_month").where("order_month is not null").distinct().collect()]
+    gone = F.trunc("order_date", "month") == F.lit(min(months))
+    rest = profit.where(~F.coalesce(gone, F.lit(False)))
+    for rewritten in (None, [min(months)]):
+        path = os.path.join(tempfile.mkdtemp(prefix="months-"), "lp")
+        refresh.write_partitioned_line_profit(spark, profit, path)
+        stored = refresh.write_partitioned_line_profit(spark, rest, path, rewritten)
+        assert _rows(stored) == _rows(refresh.with_order_month(rest))
