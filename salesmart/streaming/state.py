@@ -45,7 +45,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     not exist yet (the first batch of a new stream)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
