@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.arrow_text import _SPACE, slices
 from salesmart.sources.scratch import written
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 48 << 20
 LONGEST_WORD = 256
 _MARK = "▁".encode()
 _LOWER = np.arange(256, dtype=np.uint8)
