@@ -82,7 +82,7 @@ def near_pairs(x: np.ndarray, y: np.ndarray, turn: np.ndarray, threshold: float)
         yield a[exact], b[exact]
 
 
-def _met(classes: DataFrame, width: float) -> DataFrame:
+def _met(classes: DataFrame) -> DataFrame:
     """Every vector once for each pair of tiles that it must be compared in."""
     place = ["label", "dims", "cell"]
     tiles = classes.groupBy(*place).agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
@@ -148,7 +148,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
                 links.add(a_rows[a], b_rows[b])
         return pa.table(dict(zip(("vec_id", "links", "root"), links.summary())))
 
-    placed = _met(same.where("vec_id is not null").withColumn("cell", cell("embedding")), width)
+    placed = _met(same.where("vec_id is not null").withColumn("cell", cell("embedding")))
     found = placed.groupBy("label", "dims", "cell", "apart", "tile_a", "tile_b").applyInArrow(compare, "vec_id long, links long, root long")
     found = written(found, "embedding-links")
     groups = connected_components(found.select("vec_id"), found.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")), "vec_id")
