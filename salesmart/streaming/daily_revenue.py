@@ -13,7 +13,7 @@ Per micro-batch, for each touched line bucket:
 * the bucket's partial revenue = lines with a dated order, grouped by day and
   territory name (count and sum of line totals);
 
-and the published table sums the partials of all buckets, which is at most
+and readers sum the partials of all buckets, which is at most
 (buckets x days x territories) small rows. The partials are recomputed from
 the bucket's state rather than adjusted by differences, so running a batch
 again after a stop counts nothing twice. The result over the whole stream
@@ -32,15 +32,7 @@ from salesmart.operators.lookups import enrich
 from salesmart.operators.versions import latest_per_key
 from salesmart.plans import marts
 from salesmart.streaming.feeds import DEFAULT_FILES_PER_TRIGGER, read_feed_stream
-from salesmart.streaming.state import (
-    DEFAULT_BUCKETS,
-    bucket_of,
-    materialize,
-    overwrite_buckets,
-    read_or_empty,
-    stored_buckets,
-    touched_buckets,
-)
+from salesmart.streaming.state import DEFAULT_BUCKETS, BucketStore, Update, bucket_of, materialize, touched_buckets
 
 LINE_BUCKET = "line_bucket"
 REVENUE = T.DecimalType(35, 6)
@@ -75,15 +67,11 @@ DAILY_REVENUE = T.StructType(
 )
 
 
-class RevenueStore:
-    """The folders of one daily-revenue stream."""
+class RevenueStore(BucketStore):
+    """The current lines and the revenue per bucket of one stream."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.lines = f"{self.root}/current_lines"
-        self.partials = f"{self.root}/bucket_revenue"
-        self.revenue = f"{self.root}/daily_revenue"
-        self.checkpoint = f"{self.root}/_checkpoint"
+    LINES = "current_lines"
+    PARTIALS = "bucket_revenue"
 
 
 def order_day_lookup(order_header: DataFrame, territory: DataFrame) -> DataFrame:
@@ -94,32 +82,46 @@ def order_day_lookup(order_header: DataFrame, territory: DataFrame) -> DataFrame
     return named.select("order_id", F.col("order_date").cast("date").alias("order_date"), "territory_name")
 
 
+def with_order_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with the day and territory of their order (NULL while its header is unknown)."""
+    return lines.drop("order_date", "territory_name").join(orders, "order_id", "left").select(*LINE_STATE.fieldNames())
+
+
+def _replace_lines(update: Update, lines: DataFrame, touched: list[int]) -> None:
+    """Store the lines of the touched buckets and the revenue that follows from them."""
+    stored = update.replace(RevenueStore.LINES, lines, LINE_STATE, LINE_BUCKET, touched)
+    partials = (
+        stored.where(F.col("order_date").isNotNull())
+        .groupBy(LINE_BUCKET, "order_date", "territory_name")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").cast(REVENUE).alias("revenue"))
+        .select(*PARTIALS.fieldNames())
+    )
+    update.replace(RevenueStore.PARTIALS, partials, PARTIALS, LINE_BUCKET, touched)
+    update.commit()
+
+
 def merge_batch(batch: DataFrame, store: RevenueStore, orders: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch of order_detail rows into the revenue tables."""
-    spark = batch.sparkSession
     lines_in = latest_per_key(batch.select("line_id", "modified_date", "order_id", "line_total"), "line_id")
-    lines_in = (
-        lines_in.join(orders, "order_id", "left")
-        .withColumn(LINE_BUCKET, bucket_of("line_id", buckets))
-        .select(*LINE_STATE.fieldNames())
-    )
-    lines_in = materialize(lines_in)
+    lines_in = materialize(with_order_days(lines_in.withColumn(LINE_BUCKET, bucket_of("line_id", buckets)), orders))
     touched = touched_buckets(lines_in, LINE_BUCKET)
-    if not touched:
-        return
-    lines = materialize(
-        latest_per_key(stored_buckets(spark, store.lines, LINE_STATE, LINE_BUCKET, touched).unionByName(lines_in), "line_id")
-    )
-    partials = materialize(
-        lines.where(F.col("order_date").isNotNull())
-        .groupBy(LINE_BUCKET, "order_date", "territory_name")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").cast(REVENUE).alias("revenue"))
-        .select(*PARTIALS.fieldNames())
+    if touched:
+        update = store.begin(batch.sparkSession)
+        stored = update.read(store.LINES, LINE_STATE, touched)
+        _replace_lines(update, latest_per_key(stored.unionByName(lines_in), "line_id"), touched)
+
+
+def date_stored_lines(spark: SparkSession, store: RevenueStore, orders: DataFrame) -> None:
+    """Give stored lines the present day and territory of their order, for
+    headers that arrived or changed after the lines were merged."""
+    update = store.begin(spark)
+    now = orders.select("order_id", F.col("order_date").alias("_day"), F.col("territory_name").alias("_territory"))
+    stale = update.read(store.LINES, LINE_STATE).join(now, "order_id", "left").where(
+        ~F.col("order_date").eqNullSafe(F.col("_day")) | ~F.col("territory_name").eqNullSafe(F.col("_territory"))
     )
-    overwrite_buckets(lines, store.lines, LINE_BUCKET, touched)
-    overwrite_buckets(partials, store.partials, LINE_BUCKET, touched)
-    revenue = materialize(summed_revenue(read_or_empty(spark, store.partials, PARTIALS)))
-    revenue.write.mode("overwrite").parquet(store.revenue)
+    touched = touched_buckets(stale, LINE_BUCKET)
+    if touched:
+        _replace_lines(update, with_order_days(update.read(store.LINES, LINE_STATE, touched), orders), touched)
 
 
 def summed_revenue(partials: DataFrame) -> DataFrame:
@@ -147,9 +149,11 @@ def start_daily_revenue_stream(
 
     The order lookup is computed once when the query starts and stored in
     the checkpoint folder, so micro-batches join against a table instead of
-    re-deriving the current headers each time."""
+    re-deriving the current headers each time. Lines merged by an earlier run,
+    before their header was known or changed, are dated again first."""
     store = RevenueStore(root)
     orders = materialize(order_day_lookup(order_header, territory))
+    date_stored_lines(spark, store, orders)
     writer = (
         read_feed_stream(spark, detail_folder, "order_detail", max_files_per_trigger)
         .writeStream.option("checkpointLocation", store.checkpoint)
@@ -161,7 +165,7 @@ def start_daily_revenue_stream(
 
 def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The daily revenue kept below ``root``."""
-    return read_or_empty(spark, RevenueStore(root).revenue, DAILY_REVENUE)
+    return summed_revenue(RevenueStore(root).read(spark, RevenueStore.PARTIALS, PARTIALS))
 
 
 def catch_up_daily_revenue(

@@ -4,14 +4,14 @@ Order lines arrive as a stream; the current order headers are a lookup. A
 line version stamped more than ``days`` days after its order's date raises
 one alert, appended as Parquet to an output folder. The alert key is
 (line_id, modified_date): exact repeats of a row, in the same or a later
-micro-batch, give one alert. Spark keeps the keys already alerted in the
-query's state store (only alerted keys, never all lines), and the file
-sink's commit log together with the checkpoint makes a restarted query
-neither repeat nor lose alerts.
-
-A plain append stream needs no merge logic, so this is Spark's own
-exactly-once file sink rather than a hand-written one. Nothing is keyed on
-event time, so a line arriving years late still raises its alert.
+micro-batch, give one alert, because a batch leaves out what earlier ones wrote.
+Each batch owns one folder of the output, which it replaces when it runs again
+after a stop, so a restart neither repeats nor loses alerts.
+
+Lines whose order has no known date yet wait beside the checkpoint; each start
+of the query looks them up again among the headers that have arrived since.
+Nothing is keyed on event time, so a line arriving years late still raises its
+alert.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ ALERTS = T.StructType(
         T.StructField("lag_days", T.IntegerType()),
     ]
 )
+STORED_ALERTS = T.StructType([*ALERTS.fields, T.StructField("batch", T.LongType())])
+WAITING = T.StructType([f for f in ALERTS.fields if f.name in ("line_id", "order_id", "modified_date")])
+#: The output folder of alerts whose order was dated after their batch.
+LATER_DATED = -1
 
 
 def dated_orders(order_header: DataFrame) -> DataFrame:
@@ -59,6 +63,27 @@ def late_line_alerts(lines: DataFrame, orders: DataFrame, days: int = LATE_AFTER
     )
 
 
+def _unseen(alerts: DataFrame, out: str, batch_id: int | None = None) -> DataFrame:
+    """Alerts that no other batch has written."""
+    seen = read_or_empty(alerts.sparkSession, out, STORED_ALERTS)
+    if batch_id is not None:
+        seen = seen.where(F.col("batch") != batch_id)
+    return alerts.join(seen.select("line_id", "modified_date"), ["line_id", "modified_date"], "left_anti").select(*ALERTS.fieldNames())
+
+
+def alert_batch(batch: DataFrame, batch_id: int, orders: DataFrame, out: str, waiting: str, days: int) -> None:
+    """Write the alerts of one micro-batch, and its lines whose order has no date yet."""
+    lines = batch.select(*WAITING.fieldNames())
+    lines.join(orders, "order_id", "left_anti").write.mode("overwrite").parquet(f"{waiting}/batch={batch_id}")
+    _unseen(late_line_alerts(lines, orders, days), out, batch_id).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+
+def alert_waiting_lines(spark: SparkSession, orders: DataFrame, out: str, waiting: str, days: int) -> None:
+    """Alert on lines of earlier runs whose order has got its date since."""
+    alerts = late_line_alerts(read_or_empty(spark, waiting, WAITING), orders, days)
+    _unseen(alerts, out).write.mode("append").parquet(f"{out}/batch={LATER_DATED}")
+
+
 def start_late_alert_stream(
     spark: SparkSession,
     detail_folder: str,
@@ -70,24 +95,23 @@ def start_late_alert_stream(
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start appending alerts to ``out``; progress and the alerted keys are
-    kept in ``checkpoint``. Both must be shared folders."""
+    """Start appending alerts to ``out``; progress and the lines that wait for
+    their order's date are kept in ``checkpoint``. Both must be shared folders."""
     orders = materialize(dated_orders(order_header))
-    lines = read_feed_stream(spark, detail_folder, "order_detail", max_files_per_trigger)
+    waiting = f"{checkpoint.rstrip('/')}/waiting_lines"
+    alert_waiting_lines(spark, orders, out, waiting, days)
     writer = (
-        late_line_alerts(lines, orders, days)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
+        read_feed_stream(spark, detail_folder, "order_detail", max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: alert_batch(batch, batch_id, orders, out, waiting, days))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The alerts written so far (only committed files are read)."""
-    return read_or_empty(spark, out, ALERTS)
+    """The alerts written so far."""
+    return read_or_empty(spark, out, STORED_ALERTS).select(*ALERTS.fieldNames())
 
 
 def catch_up_late_alerts(

@@ -5,18 +5,13 @@ state grows with the feeds, so it cannot live in one task or in the driver;
 it is stored as Parquet tables partitioned by a hash bucket of the key
 (``pmod(xxhash64(key), buckets)``).
 
-Every micro-batch touches only some buckets. For those it reads the stored
-rows (partition pruning skips the rest), merges the batch in, recomputes
-whatever is derived from the bucket, and overwrites just those partitions
-(dynamic partition overwrite). Derived tables are pure functions of the state
-inside a bucket, so running a batch twice, or resuming after a stop in the
-middle of its writes, yields the same tables: the batch is recomputed from
-the stored state plus the batch rows, and keeping the latest version per key
-absorbs anything already written.
-
-New partition contents are materialised with ``DataFrame.checkpoint`` (in
-the shared ``spark.checkpoint.dir``) before they replace the old ones, so a
-partition is never overwritten by a plan that still reads it.
+Every micro-batch touches only some buckets. An ``Update`` reads the stored
+rows of those, writes their new contents into version folders beside the old
+ones, and switches all tables at once by writing one small commit file last.
+Until then readers and restarts see the old version of every bucket, so a stop
+between any two writes loses nothing: the batch runs again from the same state.
+A batch that runs again after its commit changes nothing either, since the
+merges keep the latest version per key.
 
 Sizing: pick ``buckets`` so that one bucket of the largest state table is a
 few hundred megabytes; a batch then rewrites at most its touched buckets.
@@ -25,14 +20,27 @@ The number of buckets bounds every driver-side list used here.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from salesmart.session import ensure_checkpoint_dir
 
 DEFAULT_BUCKETS = 64
+#: Commits of the running stream that stay readable before their replaced buckets are removed.
+KEPT_COMMITS = 3
+
+COMMIT = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("sequence", T.LongType()),
+    ]
+)
 
 
 def bucket_of(column: str, buckets: int) -> Column:
@@ -56,33 +64,89 @@ def touched_buckets(df: DataFrame, column: str) -> list[int]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
-def stored_buckets(spark: SparkSession, path: str, schema: T.StructType, column: str, buckets: list[int]) -> DataFrame:
-    """The stored rows of the given buckets only (a partition filter)."""
-    return read_or_empty(spark, path, schema).where(F.col(column).isin(buckets))
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its
-    lineage, so it no longer depends on the tables it was read from."""
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def overwrite_buckets(df: DataFrame, path: str, column: str, buckets: list[int]) -> None:
-    """Replace the partitions ``buckets`` of the table at ``path`` with the
-    rows of ``df`` (which holds rows of those buckets only). A touched bucket
-    left without rows is replaced by an empty partition."""
-    if not buckets:
-        return
-    (
-        df.repartition(F.col(column))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-    present = set(touched_buckets(df, column))
-    empty = df.drop(column).limit(0)
-    for bucket in buckets:
-        if bucket not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{column}={bucket}")
+class BucketStore:
+    """Bucketed tables below one root that change together."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.checkpoint = f"{self.root}/_checkpoint"
+        self.written: set[str] = set()
+        self.replaced: list[list[str]] = []
+
+    def begin(self, spark: SparkSession) -> Update:
+        """An update that starts from the newest commit."""
+        log = read_or_empty(spark, f"{self.root}/commits", COMMIT)
+        newest = log.agg(F.max("sequence")).first()[0]
+        rows = [] if newest is None else log.where(F.col("sequence") == newest).collect()
+        return Update(self, spark, newest or 0, {(r.table_name, r.bucket): r.folder for r in rows if r.table_name})
+
+    def read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+        """The committed rows of ``table``."""
+        return self.begin(spark).read(table, schema)
+
+
+class Update:
+    """New contents for some buckets, invisible until ``commit``."""
+
+    def __init__(self, store: BucketStore, spark: SparkSession, sequence: int, folders: dict[tuple[str, int], str]):
+        self.store, self.spark, self.sequence = store, spark, sequence
+        self.before, self.folders = dict(folders), dict(folders)
+        self.version = f"v{sequence + 1}-{uuid.uuid4().hex[:12]}"
+
+    def read(self, table: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of the given buckets (default: all), as this update left them."""
+        wanted = None if buckets is None else set(buckets)
+        paths = [
+            f"{self.store.root}/{folder}"
+            for (name, bucket), folder in sorted(self.folders.items())
+            if name == table and (wanted is None or bucket in wanted)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).option("basePath", f"{self.store.root}/{table}").parquet(*paths)
+        return stored.select(*schema.fieldNames())
+
+    def replace(self, table: str, df: DataFrame, schema: T.StructType, column: str, buckets: list[int]) -> DataFrame:
+        """Write ``df`` as the new contents of ``buckets`` and return it as stored.
+
+        Rows are dealt by bucket; adaptive execution splits a bucket that is
+        too large for one task."""
+        folder = f"{table}/version={self.version}"
+        df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(f"{self.store.root}/{folder}")
+        fresh = read_or_empty(self.spark, f"{self.store.root}/{folder}", schema)
+        for bucket in buckets:
+            self.folders.pop((table, bucket), None)
+        for bucket in touched_buckets(fresh, column):
+            self.folders[table, bucket] = f"{folder}/{column}={bucket}"
+            self.store.written.add(self.folders[table, bucket])
+        return self.read(table, schema, buckets)
+
+    def commit(self) -> None:
+        """Make all new contents current. One task writes one file, which the
+        file system shows whole or not at all."""
+        rows = [(None, None, None)] + [(name, bucket, folder) for (name, bucket), folder in self.folders.items()]
+        entry = self.spark.createDataFrame(rows, T.StructType(COMMIT.fields[:3])).coalesce(1)
+        entry.write.mode("overwrite").parquet(f"{self.store.root}/commits/sequence={self.sequence + 1}")
+        self._remove_replaced()
+
+    def _remove_replaced(self) -> None:
+        """Remove buckets that this run wrote and replaced several commits ago,
+        with the commit that named them; what other runs wrote stays."""
+        store = self.store
+        gone = [f for key, f in self.before.items() if self.folders.get(key) != f and f in store.written]
+        own = f"commits/sequence={self.sequence + 1}"
+        store.replaced.append(gone)
+        store.written.add(own)
+        if len(store.replaced) <= KEPT_COMMITS:
+            return
+        old_commit = f"commits/sequence={self.sequence + 1 - KEPT_COMMITS}"
+        for folder in [f for f in (old_commit,) if f in store.written] + store.replaced.pop(0):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{store.root}/{folder}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            store.written.discard(folder)

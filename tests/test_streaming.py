@@ -187,3 +187,62 @@ def test_fact_merge_handles_moves_late_versions_and_orphans(spark, run_dir):
     assert _rows(got) == _rows(expected)
     placed = {(r["order_id"], r["line_id"], r["quantity"]) for r in got.collect()}
     assert placed == {(1, 10, 15), (2, 11, 20), (3, 12, 1)}
+
+
+@pytest.mark.parametrize("writes", range(5))
+def test_fact_merge_survives_a_stop_between_any_two_writes(spark, odd_dir, run_dir, monkeypatch, writes):
+    from salesmart.streaming.state import Update
+
+    t = SourceTables(spark, odd_dir)
+    (old_h, new_h), (old_d, new_d) = _split(t.order_header), _split(t.order_detail)
+    store = FactStore(f"{run_dir}/store")
+    merge_batch(tag_feeds(old_h, old_d), store, t.territory, t.offer, buckets=2)
+    before = _rows(read_streamed_fact(spark, store.root))
+    replace, done = Update.replace, []
+
+    def stopping(self, *args):
+        if len(done) == writes:
+            raise KeyboardInterrupt
+        done.append(1)
+        return replace(self, *args)
+
+    def stop(self):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(Update, "replace", stopping)
+        m.setattr(Update, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_batch(tag_feeds(new_h, new_d), store, t.territory, t.offer, buckets=2)
+    assert _rows(read_streamed_fact(spark, store.root)) == before
+    merge_batch(tag_feeds(new_h, new_d), FactStore(store.root), t.territory, t.offer, buckets=2)
+    assert _rows(read_streamed_fact(spark, store.root)) == _rows(jobs.sales_fact(spark, odd_dir))
+
+
+def test_old_bucket_versions_are_removed_and_the_newest_stays(spark, run_dir):
+    import os
+
+    from salesmart.streaming.state import KEPT_COMMITS, BucketStore
+
+    store = BucketStore(f"{run_dir}/store")
+    for n in range(KEPT_COMMITS + 4):
+        update = store.begin(spark)
+        df = spark.createDataFrame([(n, 0), (n, 1)], "value int, part int")
+        update.replace("numbers", df, df.schema, "part", [0, 1])
+        update.commit()
+    assert _rows(store.read(spark, "numbers", df.schema)) == [(n, 0), (n, 1)]
+    assert len([f for f in os.listdir(f"{store.root}/commits") if f.startswith("sequence=")]) == KEPT_COMMITS
+
+
+def test_headers_that_arrive_after_their_lines(spark, odd_dir, run_dir):
+    """All lines first, half of the headers known; the rest after a restart."""
+    t = SourceTables(spark, odd_dir)
+    feed = f"{run_dir}/feed/detail"
+    _land(t.order_detail, feed, files=1)
+    some = t.order_header.where(F.col("order_id") % 2 == 0)
+    for headers in (some, t.order_header):
+        revenue = catch_up_daily_revenue(spark, feed, headers, t.territory, f"{run_dir}/revenue", buckets=2)
+        alerts = catch_up_late_alerts(spark, feed, headers, f"{run_dir}/alerts", f"{run_dir}/_checkpoint")
+    at_once = catch_up_daily_revenue(spark, feed, t.order_header, t.territory, f"{run_dir}/at-once", buckets=2)
+    assert _rows(revenue) == _rows(at_once)
+    assert _rows(alerts) == _rows(jobs.late_arriving_lines(spark, odd_dir))
