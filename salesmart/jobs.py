@@ -9,6 +9,7 @@ tables put them below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import history
 from salesmart.plans import analytics, marts, quality, refresh, reports
@@ -63,33 +64,34 @@ def load_line_profit(t: SourceTables) -> DataFrame:
 
 
 def current_order_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Current version of every order line."""
-    return load_current_lines(_tables(spark, base))
+    """Current version of every order line, stored as ``current_order_lines``."""
+    return refresh.stored(spark, load_current_lines(_tables(spark, base)), "current_order_lines")
 
 
 def current_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Current version of every order header."""
-    return load_current_orders(_tables(spark, base))
+    """Current version of every order header, stored as ``current_orders``."""
+    return refresh.stored(spark, load_current_orders(_tables(spark, base)), "current_orders")
 
 
 def repair_offers(spark: SparkSession, base: str) -> DataFrame:
-    """Current lines with small-volume offer tags corrected to full price."""
-    return marts.repair_offers(load_current_lines(_tables(spark, base)))
+    """Current lines with small-volume offer tags corrected to full price,
+    stored as a new version of ``repaired_order_lines``."""
+    return refresh.stored(spark, marts.repair_offers(load_current_lines(_tables(spark, base))), "repaired_order_lines")
 
 
 def sales_fact(spark: SparkSession, base: str) -> DataFrame:
-    """The order-line fact over repaired current lines."""
-    return load_sales_fact(_tables(spark, base))
+    """Load table ``sales_fact`` from repaired current lines."""
+    return refresh.stored(spark, load_sales_fact(_tables(spark, base)), "sales_fact")
 
 
 def product_dim(spark: SparkSession, base: str) -> DataFrame:
-    """The product dimension before cleaning."""
-    return load_product_dim(_tables(spark, base))
+    """Load table ``product_dim``, before cleaning."""
+    return refresh.stored(spark, load_product_dim(_tables(spark, base)), "product_dim")
 
 
 def clean_product_dim(spark: SparkSession, base: str) -> DataFrame:
-    """The cleaned product dimension."""
-    return load_clean_product_dim(_tables(spark, base))
+    """Load table ``product_dim`` with the cleaned rows."""
+    return refresh.stored(spark, load_clean_product_dim(_tables(spark, base)), "product_dim")
 
 
 def normalize_weight(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +113,11 @@ def line_profit(spark: SparkSession, base: str) -> DataFrame:
 
 def order_drilldown(spark: SparkSession, base: str, order_id: int = marts.DEFAULT_DRILLDOWN_ORDER) -> DataFrame:
     """The line-profit rows of one order."""
-    return marts.order_drilldown(load_line_profit(_tables(spark, base)), order_id)
+    t = _tables(spark, base)
+    orders = marts.current_orders(t.order_header.where(F.col("order_id") == order_id))
+    lines = marts.repair_offers(marts.lines_of_order(t.order_detail, order_id))
+    fact = marts.fact_lines(orders, lines, t.territory, t.offer)
+    return marts.order_drilldown(marts.line_profit(fact, load_clean_product_dim(t)), order_id)
 
 
 def allocate_freight(spark: SparkSession, base: str) -> DataFrame:
@@ -124,6 +130,12 @@ def allocate_tax(spark: SparkSession, base: str) -> DataFrame:
     return load_costed_lines(_tables(spark, base)).select("order_id", "line_id", "line_tax")
 
 
+def exact_tax_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's tax split over its lines without loss."""
+    t = _tables(spark, base)
+    return marts.exact_tax_shares(load_current_orders(t), load_current_lines(t))
+
+
 def order_weight_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per order, the two weight sums that drive freight allocation."""
     from salesmart.operators.allocation import order_weight_totals as totals
@@ -279,9 +291,14 @@ def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Current lines failing a check, with the reasons."""
-    t = _tables(spark, base)
-    return quality.quarantine_order_lines(load_current_lines(t), t.order_header, t.product, t.offer)
+    """Current lines failing a check, with the reasons; both they and the
+    remaining lines are stored."""
+    return refresh.split_order_lines(spark, _tables(spark, base))[0]
+
+
+def trusted_sales_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the fact from the lines that pass the quarantine checks."""
+    return refresh.trusted_sales_load(spark, _tables(spark, base))
 
 
 # -------------------------------------------------------------------- reports
@@ -309,6 +326,11 @@ def online_vs_store_sales(spark: SparkSession, base: str) -> DataFrame:
     return reports.online_vs_store_sales(load_line_profit(t), load_current_orders(t))
 
 
+def order_status_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, amounts due and days to ship per status and month."""
+    return reports.order_status_summary(load_current_orders(_tables(spark, base)))
+
+
 def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Repeat ordering by month of the customer's first order."""
     return reports.customer_cohorts(load_current_orders(_tables(spark, base)))
@@ -461,7 +483,8 @@ def discount_effect_model(spark: SparkSession, base: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, base: str, horizon: int = analytics.FORECAST_HORIZON) -> DataFrame:
     """Monthly unit forecasts per category and territory."""
     t = _tables(spark, base)
-    monthly = analytics.monthly_units(load_current_lines(t), load_current_orders(t), t.territory, load_product_dim(t))
+    products = marts.impute_category(marts.resolved_products(t.product, t.subcategory, t.category))
+    monthly = analytics.monthly_units(load_current_lines(t), load_current_orders(t), t.territory, products)
     return analytics.demand_forecast(monthly, horizon)
 
 

@@ -4,8 +4,8 @@ Freight goes to lines in proportion to weight times quantity; tax in
 proportion to the line's share of the order subtotal.
 
 The per-order weight sums are a partial aggregate per order (computed in
-each map task before the shuffle) joined back to the lines with an inner
-join. No order is ever gathered in one task: if one order carries a large
+each map task before the shuffle) joined back to the lines with a left join,
+which Catalyst drops for jobs that never read the freight. No order is ever gathered in one task: if one order carries a large
 share of all lines, adaptive execution splits its partition of the lines
 side and repeats the order's single totals row for each split. The window
 form (``per_order="window"``) reads the lines once and is faster when the
@@ -62,7 +62,7 @@ def with_freight_share(
             order_key, F.col("weight_sum").alias("_w"), F.col("weighted_qty_sum").alias("_wq")
         )
         w, wq = F.col("_w"), F.col("_wq")
-        with_totals = lines.join(totals, on=order_key, how="inner")
+        with_totals = lines.join(totals, on=order_key, how="left")
     else:
         raise ValueError(f"per_order must be 'window' or 'aggregate', not {per_order!r}")
     share = F.col(weight) * F.col(quantity) / wq * F.col(amount)

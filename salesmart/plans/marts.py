@@ -199,7 +199,12 @@ def sales_fact(orders: DataFrame, lines: DataFrame, territory: DataFrame, offer:
 def product_dim(product: DataFrame, subcategory: DataFrame, category: DataFrame) -> DataFrame:
     """Products with a positive standard cost, names made CSV-safe, and their
     subcategory name, category id and category name looked up."""
-    costed = product.where(F.col("standard_cost") > 0).select(
+    return resolved_products(product.where(F.col("standard_cost") > 0), subcategory, category)
+
+
+def resolved_products(product: DataFrame, subcategory: DataFrame, category: DataFrame) -> DataFrame:
+    """All given products in the columns of the dimension."""
+    named = product.select(
         "product_id",
         csv_safe_name(F.col("name")).alias("product_name"),
         "standard_cost",
@@ -208,7 +213,7 @@ def product_dim(product: DataFrame, subcategory: DataFrame, category: DataFrame)
         "subcategory_id",
     )
     with_sub = enrich(
-        costed,
+        named,
         subcategory,
         "subcategory_id",
         {"subcategory_name": "name", "category_id": "category_id"},
@@ -320,12 +325,43 @@ def line_profit(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def order_drilldown(profit: DataFrame, order_id: int = DEFAULT_DRILLDOWN_ORDER) -> DataFrame:
-    """The line_profit rows of one order. The filter is applied to the finished
-    view, so the freight shares are those of the whole order; Catalyst still
-    pushes it down to the order scans through the per-order aggregate."""
+    """The line_profit rows of one order."""
     return profit.where(F.col("order_id") == F.lit(order_id)).orderBy("order_id")
 
 
+def lines_of_order(order_detail: DataFrame, order_id: int) -> DataFrame:
+    """The current lines of one order. Only lines that some version filed under
+    the order are brought up to date; one that has moved away drops out."""
+    in_order = F.col("order_id") == F.lit(order_id)
+    ever = order_detail.where(in_order).select("line_id").distinct()
+    return current_order_lines(order_detail.join(ever, "line_id", "left_semi")).where(in_order)
+
+
+def exact_tax_shares(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line's part of its order's tax by its full share of the subtotal,
+    rounded half away from zero to four decimals (0 if the subtotal is 0).
+
+    Where the parts of an order don't add up to its tax, a row without line id
+    carries the difference, so that the taxes of an order always balance. The
+    division is between whole ten-thousandths, so nothing is rounded twice."""
+    due = orders.select("order_id", "tax", "subtotal")
+    sold = lines.select("order_id", "line_id", round_money(F.col("line_total")).alias("line_total")).join(due, "order_id")
+    units = {c: (F.col(c) * 10000).cast("decimal(18,0)") for c in ("tax", "line_total", "subtotal")}
+    part = F.expr("(2 * abs(tax * line_total) + abs(subtotal)) div (2 * abs(subtotal))")
+    sign = F.expr("CAST(sign(tax) * sign(line_total) * sign(subtotal) AS INT)")
+    share = F.when(F.col("subtotal") == 0, F.lit(0)).otherwise(part * sign)
+    shares = sold.withColumns(units).select(
+        "order_id", "line_id", (share.cast("decimal(20,0)") / 10000).cast("decimal(29,4)").alias("line_tax")
+    )
+    given = shares.groupBy("order_id").agg(F.sum("line_tax").alias("_given"))
+    rest = due.join(given, "order_id", "left").select(
+        "order_id",
+        F.lit(None).cast("bigint").alias("line_id"),
+        (F.col("tax") - F.coalesce("_given", F.lit(0))).cast("decimal(29,4)").alias("line_tax"),
+    )
+    return shares.unionByName(rest.where(F.col("line_tax") != 0))
+
+
 def offer_matrix(fact: DataFrame) -> DataFrame:
     """Distinct quantity, offer, description and discount combinations of the
     fact, sorted by offer and then quantity (NULLs first)."""

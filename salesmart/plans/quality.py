@@ -341,15 +341,13 @@ def flag_untrusted_lines(lines: DataFrame, orders: DataFrame, product: DataFrame
     )
 
 
-def quarantine_order_lines(lines: DataFrame, orders: DataFrame, product: DataFrame, offer: DataFrame) -> DataFrame:
-    """Current lines that fail at least one check, with the reasons."""
-    flagged = flag_untrusted_lines(lines, orders, product, offer)
+def rejected_lines(flagged: DataFrame) -> DataFrame:
+    """Flagged lines that fail at least one check, with the reasons."""
     return flagged.where(F.size("reasons") > 0).select(
         "line_id", "order_id", "product_id", "offer_id", "quantity", "line_total", "reasons"
     )
 
 
-def trusted_order_lines(lines: DataFrame, orders: DataFrame, product: DataFrame, offer: DataFrame) -> DataFrame:
-    """Current lines that pass every check, in their own columns."""
-    flagged = flag_untrusted_lines(lines, orders, product, offer)
-    return flagged.where(F.size("reasons") == 0).select(*lines.columns)
+def accepted_lines(flagged: DataFrame) -> DataFrame:
+    """Flagged lines that pass every check."""
+    return flagged.where(F.size("reasons") == 0).drop("reasons")

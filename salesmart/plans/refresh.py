@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators.history import price_ranges
-from salesmart.plans import marts
+from salesmart.plans import marts, quality
 from salesmart.session import checkpoint_root
 from salesmart.sources.schemas import LINE_PROFIT, PRICE_RANGES, PRODUCT_DIM, SALES_FACT
 from salesmart.sources.sinks import (
@@ -34,6 +34,7 @@ from salesmart.sources.sinks import (
     read_csv_extract,
     write_csv_extract,
 )
+from salesmart.sources.scratch import written
 from salesmart.sources.tables import SourceTables
 
 DERIVED_TABLES = ("sales_fact", "product_dim")
@@ -112,6 +113,44 @@ def nightly_refresh(spark: SparkSession, t: SourceTables, root: str | None = Non
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Publish ``df`` as table ``name`` and return the version just written,
+    which later loads leave as it is."""
+    return spark.read.schema(df.schema).parquet(publish_table(spark, df, name, root or table_root(spark)))
+
+
+def split_order_lines(spark: SparkSession, t: SourceTables) -> tuple[DataFrame, DataFrame]:
+    """Check the current lines once and store them as two tables: rejected ones
+    with their reasons in ``quarantined_lines``, the rest in ``trusted_order_lines``."""
+    lines = marts.current_order_lines(t.order_detail)
+    flagged = written(quality.flag_untrusted_lines(lines, t.order_header, t.product, t.offer), "checked-lines")
+    rejected = stored(spark, quality.rejected_lines(flagged), "quarantined_lines")
+    return rejected, stored(spark, quality.accepted_lines(flagged).select(*lines.columns), "trusted_order_lines")
+
+
+class UnbalancedLoadError(RuntimeError):
+    """Fact and quarantine don't hold every current line exactly once."""
+
+
+def trusted_sales_load(spark: SparkSession, t: SourceTables) -> DataFrame:
+    """Load the fact from trusted lines only, as table ``trusted_sales_fact``.
+
+    Orders without trusted lines keep a row without line columns. A line that
+    refers to a missing order is rejected, so every current line must be in the
+    fact or in quarantine; the load fails before it publishes the fact if not."""
+    rejected, trusted = split_order_lines(spark, t)
+    fact = marts.sales_fact(marts.current_orders(t.order_header), marts.repair_offers(trusted), t.territory, t.offer)
+    fact = written(conform(fact, SALES_FACT), "trusted-fact")
+    placed = fact.where(F.col("line_id").isNotNull()).select("line_id").unionByName(rejected.select("line_id"))
+    counts = placed.select("line_id", F.lit(1).alias("placed"), F.lit(0).alias("current")).unionByName(
+        t.order_detail.select("line_id").distinct().select("line_id", F.lit(0).alias("placed"), F.lit(1).alias("current"))
+    )
+    wrong = counts.groupBy("line_id").agg(F.sum("placed").alias("p"), F.sum("current").alias("c")).where("p <> 1 OR c <> 1").count()
+    if wrong:
+        raise UnbalancedLoadError(f"{wrong} lines are not in exactly one of fact and quarantine")
+    return stored(spark, fact, "trusted_sales_fact")
+
+
 # ---------------------------------------------------------------- extracts
 
 

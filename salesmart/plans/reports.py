@@ -342,6 +342,22 @@ def online_vs_store_sales(profit: DataFrame, orders: DataFrame) -> DataFrame:
     return grouped.withColumn("margin", _ratio(F.col("profit"), F.col("revenue")))
 
 
+def order_status_summary(orders: DataFrame) -> DataFrame:
+    """Current orders per status and order month: their number, share of the
+    month's orders, amount due and calendar days to ship."""
+    days = F.datediff("ship_date", "order_date")
+    per_status = orders.groupBy("status", F.trunc(F.col("order_date").cast("date"), "month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("total_due").cast("decimal(29,4)").alias("amount_due"),
+        F.avg(days).alias("avg_days_to_ship"),
+        F.max(days).alias("max_days_to_ship"),
+    )
+    share = F.col("order_count") / F.sum("order_count").over(Window.partitionBy("order_month"))
+    return per_status.select(
+        "status", "order_month", "order_count", share.alias("month_share"), "amount_due", "avg_days_to_ship", "max_days_to_ship"
+    )
+
+
 def customer_cohorts(orders: DataFrame) -> DataFrame:
     """Customers grouped by the month of their first dated current order:
     per cohort and whole months since that month, how many of the cohort's

@@ -65,3 +65,44 @@ def test_freight_window_and_aggregate_forms_agree(spark, request, folder):
         return sorted(tuple(r) for r in df.collect())
 
     assert rows("window") == rows("aggregate")
+
+
+def test_exact_tax_shares_balance(spark, odd_dir):
+    from collections import defaultdict
+    from decimal import ROUND_HALF_UP, Decimal
+    from fractions import Fraction
+
+    t = jobs._tables(spark, odd_dir)
+    orders = {r.order_id: r for r in jobs.load_current_orders(t).collect()}
+    lines = {r.line_id: r for r in jobs.load_current_lines(t).collect()}
+    given = defaultdict(Decimal)
+    for r in jobs.exact_tax_shares(spark, odd_dir).collect():
+        given[r.order_id] += r.line_tax
+        if r.line_id is None:
+            assert r.line_tax != 0
+            continue
+        order, total = orders[r.order_id], lines[r.line_id].line_total.quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        share = Fraction(order.tax) * Fraction(total) / Fraction(order.subtotal) if order.subtotal else Fraction(0)
+        assert abs(Fraction(r.line_tax) - share) <= Fraction(1, 20000)
+    assert all(given[k] == o.tax for k, o in orders.items())
+
+
+def test_drilldown_reads_one_order(spark, small_dir):
+    profit = jobs.line_profit(spark, small_dir).cache()
+    order_id = profit.groupBy("order_id").count().orderBy("count", ascending=False).first()[0]
+    got = jobs.order_drilldown(spark, small_dir, order_id)
+    assert sorted(map(str, got.collect())) == sorted(map(str, profit.where(profit.order_id == order_id).collect()))
+    profit.unpersist()
+    assert f"EqualTo(order_id,{order_id})" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_without_freight_read_the_lines_once(spark, small_dir):
+    for job in (jobs.top_products, jobs.allocate_tax, jobs.season_category_sales):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("carrier_tracking_number") == 1, job.__name__
+
+
+def test_loads_store_their_tables(spark, odd_dir):
+    for job, table in ((jobs.repair_offers, "repaired_order_lines"), (jobs.clean_product_dim, "product_dim")):
+        result = job(spark, odd_dir)
+        assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, result.collect()))

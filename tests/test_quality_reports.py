@@ -30,6 +30,7 @@ QUALITY = [
     "null_profile",
     "duplicate_rows_report",
     "quarantine_order_lines",
+    "trusted_sales_load",
 ]
 REPORTS = [
     "sales_by_discount",
@@ -48,6 +49,7 @@ REPORTS = [
     "fulfilment_lag",
     "online_vs_store_sales",
     "customer_cohorts",
+    "order_status_summary",
     "price_change_impact",
 ]
 # Sums over freight shares inherit their tie tolerance, one unit of the fourth
