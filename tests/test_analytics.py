@@ -179,7 +179,8 @@ def test_forecast_extends_trend_and_season(spark):
     out = {(r.territory_name, r.month): r.forecast_units for r in analytics.demand_forecast(df, 2).collect()}
     assert math.isclose(out[("North", dt.date(2024, 1, 1))], 10.0 + 2 * 36, rel_tol=1e-6)
     assert math.isclose(out[("North", dt.date(2024, 2, 1))], 10.0 + 2 * 37, rel_tol=1e-6)
-    assert (None, dt.date(2022, 4, 1)) in out
+    # A series that sold last in 2022 is forecast for the same months as the others.
+    assert {month for name, month in out if name is None} == {dt.date(2024, 1, 1), dt.date(2024, 2, 1)}
 
 
 def test_segments_separate_clear_groups(spark):
@@ -203,3 +204,19 @@ def test_pairs_of_a_large_repeated_order(spark):
     lines = spark.range(5).crossJoin(spark.range(30).withColumnRenamed("id", "product_id")).withColumnRenamed("id", "order_id")
     pairs = baskets.frequent_pairs(lines, 5)
     assert pairs.count() == 30 * 29 and pairs.where("pair_orders <> 5 or lift <> 1").count() == 0
+
+
+def test_models_on_the_tables(spark, small_dir):
+    from salesmart import jobs
+
+    t = jobs._tables(spark, small_dir)
+    last = jobs.load_current_orders(t).join(jobs.load_current_lines(t), "order_id").selectExpr(
+        "trunc(max(order_date), 'month') AS m"
+    ).first()[0]
+    months = {r.month for r in jobs.demand_forecast(spark, small_dir).select("month").distinct().collect()}
+    assert len(months) == 3 and min(months) > last
+    effects = {r.term: r.estimate for r in jobs.discount_effect_model(spark, small_dir).collect()}
+    assert effects["discount"] > 0
+    segments = jobs.product_segments(spark, small_dir).collect()
+    free = {r.product_id for r in t.product.where("standard_cost = 0").collect()}
+    assert all(r.margin is None for r in segments if r.product_id in free)
