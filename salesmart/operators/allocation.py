@@ -7,15 +7,12 @@ The per-order weight sums are a partial aggregate per order (computed in
 each map task before the shuffle) joined back to the lines with a left join,
 which Catalyst drops for jobs that never read the freight. No order is ever gathered in one task: if one order carries a large
 share of all lines, adaptive execution splits its partition of the lines
-side and repeats the order's single totals row for each split. The window
-form (``per_order="window"``) reads the lines once and is faster when the
-lines already arrive partitioned by order, but it puts every line of an
-order in one task, so it suits only feeds whose orders are known to be small.
+side and repeats the order's single totals row for each split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import round_money, scaled_units_times, truncated_share_units
@@ -44,7 +41,6 @@ def with_freight_share(
     weight: str = "weight",
     quantity: str = "quantity",
     output: str = "line_freight",
-    per_order: str = "aggregate",
 ) -> DataFrame:
     """Add ``output``: the line's share of ``amount`` by weight * quantity.
 
@@ -52,23 +48,12 @@ def with_freight_share(
     weight * quantity / sum(weight * quantity) * amount, rounded half away from
     zero to four decimals; a NULL weight gives NULL.
     """
-    if per_order == "window":
-        order = Window.partitionBy(order_key)
-        w = F.sum(F.col(weight)).over(order)
-        wq = F.sum(F.col(weight) * F.col(quantity)).over(order)
-        with_totals = lines
-    elif per_order == "aggregate":
-        totals = order_weight_totals(lines, order_key, weight, quantity).select(
-            order_key, F.col("weight_sum").alias("_w"), F.col("weighted_qty_sum").alias("_wq")
-        )
-        w, wq = F.col("_w"), F.col("_wq")
-        with_totals = lines.join(totals, on=order_key, how="left")
-    else:
-        raise ValueError(f"per_order must be 'window' or 'aggregate', not {per_order!r}")
-    share = F.col(weight) * F.col(quantity) / wq * F.col(amount)
-    freight = F.when(w == 0, F.lit(0).cast("decimal(19,4)")).otherwise(round_money(share))
-    result = with_totals.withColumn(output, freight)
-    return result.drop("_w", "_wq") if per_order == "aggregate" else result
+    totals = order_weight_totals(lines, order_key, weight, quantity).select(
+        order_key, F.col("weight_sum").alias("_w"), F.col("weighted_qty_sum").alias("_wq")
+    )
+    share = F.col(weight) * F.col(quantity) / F.col("_wq") * F.col(amount)
+    freight = F.when(F.col("_w") == 0, F.lit(0).cast("decimal(19,4)")).otherwise(round_money(share))
+    return lines.join(totals, on=order_key, how="left").withColumn(output, freight).drop("_w", "_wq")
 
 
 def tax_share(

@@ -23,10 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class DuplicateLookupKeyError(ValueError):
-    """A lookup table names the same key more than once."""
-
-
 def checked_lookup(lookup: DataFrame, key: str, columns: dict[str, str], name: str) -> DataFrame:
     """Project ``lookup`` to ``key`` and the renamed ``columns`` (new name ->
     lookup column). Executing a join with the result fails if a key repeats."""

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.sources.scratch import written
+
 
 def _prune(items: np.ndarray, weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     if len(items) <= capacity:
@@ -46,7 +48,8 @@ def frequent_items(df: DataFrame, item: str, weight: str, capacity: int) -> Data
     local = df.select(F.col(item).cast("long"), F.col(weight).cast("long")).mapInPandas(
         lambda it: _summarise(it, item, weight, capacity), schema
     )
-    merged = local.groupBy(item).agg(F.sum("weight").alias("weight"))
+    # Stored, as both the cut and the result read it: ``df`` is read once.
+    merged = written(local.groupBy(item).agg(F.sum("weight").alias("weight")), "frequent-items")
     # The merged counters are pruned once more at the (capacity+1)-th largest.
     cut_row = merged.orderBy(F.col("weight").desc()).offset(capacity).limit(1).collect()
     cut = cut_row[0]["weight"] if cut_row else 0

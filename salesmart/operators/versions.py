@@ -34,8 +34,3 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str = "modified
         *[F.max_by(c, version).alias(c) for c in rest],
     )
     return latest.select(*df.columns)
-
-
-def drop_repeats(df: DataFrame, key: list[str]) -> DataFrame:
-    """Collapse exact repeats where rows equal on ``key`` are known copies."""
-    return df.dropDuplicates(key)

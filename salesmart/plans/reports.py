@@ -411,9 +411,11 @@ def price_change_impact(
 ) -> DataFrame:
     """Units of the product sold in the ``window_days`` days before each
     list-price change and in the ``window_days`` days from it, with the
-    relative change. Lines are first reduced to units per product and day,
-    so the join with the changes never sees more than one row per product
-    and day, however many lines the best seller has."""
+    relative change. A window that reaches beyond the first or last day with
+    orders has no units: NULL, not a sum over the part that is known. Lines are
+    first reduced to units per product and day, so the join with the changes
+    never sees more than one row per product and day, however many lines the
+    best seller has."""
     dated = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.col("order_date").cast("date").alias("day")
     )
@@ -434,4 +436,11 @@ def price_change_impact(
         F.coalesce(before, F.lit(0)).cast("bigint").alias("units_before"),
         F.coalesce(after, F.lit(0)).cast("bigint").alias("units_after"),
     )
+    first_day, last_day = dated.agg(F.min("day")).scalar(), dated.agg(F.max("day")).scalar()
+    grouped = grouped.withColumns(
+        {
+            "units_before": F.when(F.date_sub("change_date", window_days) >= first_day, F.col("units_before")),
+            "units_after": F.when(F.date_add("change_date", window_days - 1) <= last_day, F.col("units_after")),
+        }
+    )
     return grouped.withColumn("unit_change", _ratio(F.col("units_after") - F.col("units_before"), F.col("units_before")))

@@ -14,16 +14,26 @@ daily AS (
     FROM block_current_lines l JOIN block_current_orders o ON l.order_id = o.order_id
     WHERE o.order_date IS NOT NULL
     GROUP BY 1, 2
+),
+known AS (
+    SELECT CAST(min(order_date) AS DATE) AS first_day, CAST(max(order_date) AS DATE) AS last_day
+    FROM block_current_orders
+),
+sums AS (
+    SELECT c.product_id, c.change_date, c.old_price, c.new_price,
+           coalesce(sum(d.units) FILTER (WHERE d.day < c.change_date), 0) AS units_before,
+           coalesce(sum(d.units) FILTER (WHERE d.day >= c.change_date), 0) AS units_after
+    FROM changes c
+    LEFT JOIN daily d ON d.product_id = c.product_id
+                     AND d.day >= CAST(c.change_date - INTERVAL 28 DAY AS DATE)
+                     AND d.day < CAST(c.change_date + INTERVAL 28 DAY AS DATE)
+    GROUP BY 1, 2, 3, 4
+),
+whole AS (
+    SELECT product_id, change_date, old_price, new_price,
+           CASE WHEN change_date - INTERVAL 28 DAY >= first_day THEN CAST(units_before AS BIGINT) END AS units_before,
+           CASE WHEN change_date + INTERVAL 27 DAY <= last_day THEN CAST(units_after AS BIGINT) END AS units_after
+    FROM sums, known
 )
-SELECT c.product_id, c.change_date, c.old_price, c.new_price,
-       CAST(coalesce(sum(d.units) FILTER (WHERE d.day < c.change_date), 0) AS BIGINT) AS units_before,
-       CAST(coalesce(sum(d.units) FILTER (WHERE d.day >= c.change_date), 0) AS BIGINT) AS units_after,
-       CASE WHEN coalesce(sum(d.units) FILTER (WHERE d.day < c.change_date), 0) = 0 THEN NULL
-            ELSE CAST(coalesce(sum(d.units) FILTER (WHERE d.day >= c.change_date), 0)
-                      - sum(d.units) FILTER (WHERE d.day < c.change_date) AS DOUBLE)
-                 / sum(d.units) FILTER (WHERE d.day < c.change_date) END AS unit_change
-FROM changes c
-LEFT JOIN daily d ON d.product_id = c.product_id
-                 AND d.day >= CAST(c.change_date - INTERVAL 28 DAY AS DATE)
-                 AND d.day < CAST(c.change_date + INTERVAL 28 DAY AS DATE)
-GROUP BY 1, 2, 3, 4
+SELECT *, CAST(units_after - units_before AS DOUBLE) / nullif(units_before, 0) AS unit_change
+FROM whole

@@ -50,7 +50,11 @@ def test_offer_matrix_order(spark, odd_dir):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_freight_window_and_aggregate_forms_agree(spark, request, folder):
+def test_freight_shares_equal_a_window_over_the_order(spark, request, folder):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from salesmart.functions.columns import round_money
     from salesmart.operators.allocation import with_freight_share
     from salesmart.sources.tables import SourceTables
 
@@ -59,12 +63,15 @@ def test_freight_window_and_aggregate_forms_agree(spark, request, folder):
     lines = fact.where("product_id IS NOT NULL").join(
         jobs.load_product_dim(t).select("product_id", "weight"), "product_id", "inner"
     )
+    order, load = Window.partitionBy("order_id"), F.col("weight") * F.col("quantity")
+    share = F.when(F.sum("weight").over(order) == 0, F.lit(0).cast("decimal(19,4)")).otherwise(
+        round_money(load / F.sum(load).over(order) * F.col("order_freight"))
+    )
 
-    def rows(mode):
-        df = with_freight_share(lines, per_order=mode).select("order_id", "line_id", "line_freight")
-        return sorted(tuple(r) for r in df.collect())
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("order_id", "line_id", "line_freight").collect())
 
-    assert rows("window") == rows("aggregate")
+    assert rows(with_freight_share(lines)) == rows(lines.withColumn("line_freight", share))
 
 
 def test_exact_tax_shares_balance(spark, odd_dir):
