@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,7 +153,8 @@ def test_price_ranges(spark, store):
     ids=["repeated lookup key", "subtotal of zero", "weights without quantity"],
 )
 def test_rows_that_stop_the_job(spark, store, other_rows, reason):
-    with pytest.raises(PySparkException, match=reason):
+    # Spark passes an error on as it is or, from a side that is being broadcast, inside another one.
+    with pytest.raises((PySparkException, Py4JJavaError), match=reason):
         jobs.line_profit(spark, store(**other_rows)).collect()
 
 
