@@ -125,27 +125,41 @@ def mix_plan(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT, m
     return others.unionByName(filled).drop("rest", "before", "block_size")
 
 
+def with_positions(plan: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT) -> DataFrame:
+    """``plan`` with ``positions``: where in the run, from 0 to 1, each copy of a document is read, in order."""
+
+    @F.pandas_udf("array<double>")
+    def place(source: pd.Series, shares: pd.Series) -> pd.Series:
+        copies = shares.map(len).to_numpy(dtype=int)
+        share, turn = np.concatenate([np.zeros(0), *shares]), np.repeat(source.to_numpy() % len(schedules), copies)
+        out = np.zeros(len(share))
+        for i, s in enumerate(schedules):
+            out[turn == i] = positions(s, share[turn == i])
+        return pd.Series(np.split(out, np.cumsum(copies))[:-1], dtype=object)
+
+    middle = F.col("start") + F.col("size") / 2
+    shares = F.transform(F.sequence(F.lit(1), "copies"), lambda k: ((k - 1) * F.col("source_size") + middle) / F.col("target"))
+    return plan.withColumn("positions", place("source_number", F.when(F.col("copies") > 0, shares).otherwise(F.array().cast("array<double>"))))
+
+
 def training_order(docs: DataFrame, plan: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT) -> DataFrame:
     """The mix in training order: every document as often as ``plan`` takes it, with its ``position``.
 
     Partitions are ranges of position, and each is sorted.
     """
-
-    @F.pandas_udf("double")
-    def place(source: pd.Series, share: pd.Series) -> pd.Series:
-        out = np.zeros(len(share))
-        for i, s in enumerate(schedules):
-            own = source % len(schedules) == i
-            out[own] = positions(s, share[own].to_numpy())
-        return pd.Series(out)
-
-    taken = plan.where("copies > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    share = (F.col("pass") * F.col("source_size") + F.col("start") + F.col("size") / 2) / F.col("target")
-    taken = taken.select(F.col("row_key").alias("_key"), place("source_number", share).alias("position"))
+    taken = with_positions(plan.where("copies > 0"), schedules).select(F.col("row_key").alias("_key"), F.explode("positions").alias("position"))
     keyed = docs.drop("position").withColumn("_key", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_key"])
     return keyed.join(taken, "_key").drop("_key").repartitionByRange("position").sortWithinPartitions("position")
 
 
-def mixed_words(docs: DataFrame) -> DataFrame:
-    """doc_id, size, source_size, target and taken: the words the mix takes of each document, repeats counted."""
-    return mix_plan(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+def mixed_words(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT) -> DataFrame:
+    """The words the mix takes of each document and where in the run it reads them, in training order.
+
+    Returns doc_id, size, source_size, target, taken (words, repeats counted)
+    and positions (one per copy). Partitions are ranges of the first position,
+    and each is sorted. Documents that are never read come last.
+    """
+    placed = with_positions(mix_plan(docs, schedules), schedules)
+    order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("start"), F.col("row_key")]
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "size", "source_size", "target", taken, "positions")

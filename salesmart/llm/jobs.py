@@ -28,7 +28,7 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
-    """Words that a mix with weights of 1, 2 and 3 takes of every document."""
+    """Words that a mix with mean weights of 1, 2 and 3 takes of every document, and where in the run it reads them."""
     return curriculum.mixed_words(_table(spark, base, "documents"))
 
 

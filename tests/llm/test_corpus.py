@@ -74,6 +74,21 @@ def test_mix_meets_its_targets(docs, texts):
     assert curriculum.mixed_words(docs.limit(0)).count() == 0
 
 
+def test_mixed_words_come_in_training_order(docs):
+    rows = curriculum.mixed_words(docs).collect()
+    read = [r for r in rows if r.taken]
+    first = [r.positions[0] for r in read]
+    assert rows[: len(read)] == read and first == sorted(first)
+    assert all(len(r.positions) * r["size"] == r.taken and r.positions == sorted(r.positions) for r in read)
+    ordered = curriculum.training_order(docs, curriculum.mix_plan(docs)).collect()
+    assert sorted(p for r in rows for p in r.positions) == [r.position for r in ordered]
+    # Constant weights with the same means take the same words at other places.
+    constant = curriculum.mixed_words(docs, [((0.0, w), (1.0, w)) for w in (1.0, 2.0, 3.0)]).collect()
+    words = lambda rows: sorted((r.doc_id or -1, r.taken) for r in rows)
+    assert words(constant) == words(rows)
+    assert sorted(p for r in constant for p in r.positions) != sorted(p for r in rows for p in r.positions)
+
+
 def test_boundaries_have_the_least_padding():
     rng = np.random.default_rng(0)
     for _ in range(30):
