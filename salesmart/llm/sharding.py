@@ -54,6 +54,7 @@ def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int) -> Dat
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     start, stop, open_rows = 0, min(HASH_BITS, max(0, math.ceil(math.log2(max(total, 1) / limit))) + SPARE_BITS), rows
     placed = rows.withColumns({"_depth": F.lit(None).cast("int"), "_prefix": F.lit(None).cast("long"), "shard_bytes": F.lit(None).cast("long")})
+    n_over = 0
     while True:
         cell = _prefix("_bits", HASH_BITS, stop)
         directory = _directory(open_rows, start, stop, limit)
@@ -62,6 +63,7 @@ def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int) -> Dat
             *names, "bytes", "_bits", *(F.coalesce(c, f"_new_{c}").alias(c) for c in ("_depth", "_prefix", "shard_bytes"))
         )
         state = directory.agg(F.count_if(F.isnull("_depth")), F.count_if(F.col("shard_bytes") > limit)).first()
+        n_over += state[1]
         if not state[0] or stop == HASH_BITS:
             break
         deeper = directory.where("_depth is null").select("_cell")
@@ -69,7 +71,7 @@ def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int) -> Dat
         start, stop = stop, min(HASH_BITS, stop + 2 * SPARE_BITS)
     path = F.when(F.col("_depth") > 0, F.lpad(F.bin("_prefix"), F.col("_depth"), F.lit("0"))).otherwise("")
     placed = placed.withColumn("shard", F.concat(F.lit("s"), path)).drop("_depth", "_prefix")
-    if state[1]:
+    if n_over:
         over = F.col("shard_bytes") > limit
         placed = placed.where(~over).unionByName(_dealt(placed.where(over), limit))
     return placed.select(*names, "bytes", "shard", "shard_bytes")

@@ -123,6 +123,21 @@ def test_shards_fit_their_limit(spark, docs, texts, limit):
     assert all((r.b <= limit or r.n == 1) and r.b == r.told for r in sums)
 
 
+def test_equal_rows_are_dealt_whichever_depth_finds_them(spark):
+    keyed = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("z" * 300).alias("text"))
+    # Two rows that only a late bit tells apart, so that the search goes on after it has found the equal rows.
+    bits = F.shiftright(F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 60) - 1)), 60 - 11)
+    close = keyed.groupBy(bits.alias("first_bits")).agg(F.collect_list("doc_id").alias("ids")).where("size(ids) > 1").orderBy("first_bits").first().ids[:2]
+    same = spark.range(20).select(F.lit(-7).cast("long").alias("doc_id"), F.lit("y" * 100).alias("text"))
+    rows = same.unionByName(keyed.where(F.col("doc_id").isin(close)))
+    shards = sharding.with_shards(rows, ["doc_id", "text"], F.octet_length("text"), 400).collect()
+    sums = defaultdict(int)
+    for row in shards:
+        sums[row.shard] += row.bytes
+    assert len(shards) == 22 and max(sums.values()) <= 400
+    assert all(row.shard_bytes == sums[row.shard] for row in shards)
+
+
 def test_no_shards_of_an_empty_table(docs):
     assert sharding.with_shards(docs.limit(0), ["doc_id"], F.octet_length("text"), 10).count() == 0
 
