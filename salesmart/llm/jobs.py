@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import curriculum, embedding_links, lattice_lm, ngram_join, outliers, packing, personal_data, quality_model, sharding, url_filter
+from salesmart.session import new_run_folder
 
 #: Host with its subdomains, start of the path, verdict.
 URL_RULES = [
@@ -49,9 +50,10 @@ def find_personal_data(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, base: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """The shard of every document; each shard has at most ``limit`` bytes of text."""
+    """Write the documents in shards of at most ``limit`` bytes of text, and return the shard of each."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    return sharding.with_shards(docs, ["doc_id", "text"], F.octet_length("text"), limit).drop("text")
+    sharded = sharding.with_shards(docs, ["doc_id", "text"], F.octet_length("text"), limit)
+    return sharding.write_shards(sharded, new_run_folder(spark, "shards")).drop("text")
 
 
 def pack_documents(spark: SparkSession, base: str, context: int = CONTEXT_WORDS) -> DataFrame:

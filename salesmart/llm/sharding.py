@@ -87,6 +87,7 @@ def _dealt(rows: DataFrame, limit: int) -> DataFrame:
     return rows.withColumn("shard_bytes", F.sum("bytes").over(Window.partitionBy("shard")))
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder ``shard=...`` per shard, each by one task."""
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write one folder ``shard=...`` per shard, each by one task, and return a frame that reads them back."""
     sharded.repartition("shard").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)

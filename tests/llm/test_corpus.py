@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from salesmart.llm import curriculum, outliers, packing, quality_model, sharding, url_filter
+from salesmart.llm import curriculum, jobs, outliers, packing, quality_model, sharding, url_filter
 
 
 def test_quality_model_on_held_out_documents(spark, medium_dir):
@@ -138,6 +138,17 @@ def test_equal_rows_are_dealt_whichever_depth_finds_them(spark):
     assert all(row.shard_bytes == sums[row.shard] for row in shards)
 
 
+def test_shards_are_written_with_their_texts(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    told = jobs.shard_documents(spark, str(tmp_path), limit=5_000)
+    files = told.inputFiles()
+    folders = {os.path.dirname(f) for f in files}
+    assert {os.path.basename(f) for f in folders} == {f"shard={r.shard}" for r in told.collect()}
+    assert len(files) == len(folders) > 10
+    stored = spark.read.parquet(*files).select("doc_id", "text").collect()
+    assert sorted(map(str, stored)) == sorted(map(str, docs.select("doc_id", "text").collect()))
+
+
 def test_no_shards_of_an_empty_table(docs):
     assert sharding.with_shards(docs.limit(0), ["doc_id"], F.octet_length("text"), 10).count() == 0
 
