@@ -23,6 +23,8 @@ RULE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wo
 MEASURES = ("word_length", "punctuation", "capitals", "symbols", "repeated_words", "repeated_lines", "vocabulary")
 #: Differences below these are noise in short texts, not a matter of style.
 RESOLUTION = np.array([0.1, 0.05, 0.05, 0.05, 0.1, 0.1, 0.03])
+#: With so many rows, the robust estimate can leave out a quarter of them.
+LEAST_GROUP = 2 * (len(MEASURES) + 1)
 
 
 def style_vector(s: dict[str, np.ndarray]) -> np.ndarray:
@@ -100,13 +102,13 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _with_groups(stats: DataFrame, least: int) -> DataFrame:
-    """``stats`` with ``style_group`` and its number of rows, ``group_rows``.
+    """``stats`` with ``style_group`` and its number of rows within the fixed limits, ``group_rows``.
 
-    A group is a language and source. Those of fewer than ``least`` rows are
+    A group is a language and source. Those of fewer than ``least`` such rows are
     taken together by language, and what is still too small in one last group.
     """
     own, lang = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    counts = stats.groupBy(own.alias("own"), lang.alias("rest")).agg(F.count("*").alias("n"))
+    counts = stats.groupBy(own.alias("own"), lang.alias("rest")).agg(F.count_if(~F.col("base_failed")).alias("n"))
     small = counts.where(F.col("n") < least).groupBy("rest").agg(F.sum("n").alias("rest_n"))
     named = (
         counts.join(small, "rest", "left")
@@ -147,7 +149,7 @@ def style_estimates(stats: DataFrame, block_rows: int = 4000) -> DataFrame:
     )
 
 
-def judge_quality(docs: DataFrame, cutoff: float = 6.0, least_group: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, cutoff: float = 6.0, least_group: int = LEAST_GROUP) -> DataFrame:
     """Judge every document by the fixed limits and by its distance from its group.
 
     Returns doc_id, the counts, base_failed (fewer than 50 words, or over half

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesmart.llm import curriculum, jobs, outliers, packing, quality_model, sharding, url_filter
+from tests.llm.conftest import prose
 
 
 def test_quality_model_on_held_out_documents(spark, medium_dir):
@@ -45,6 +46,15 @@ def test_quality_rules_reject_odd_style(spark, docs, texts):
     assert outliers.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_small_source_is_judged_by_its_own_style(spark):
+    # Made-up texts: one source of plain prose and a smaller one that writes all in capitals.
+    rows = [(i, prose(i, 80 + i), "en", "plain") for i in range(60)]
+    rows += [(100 + i, " ".join(f"{w}!!" for w in prose(i, 80 + i).upper().split()), "en", "loud") for i in range(20)]
+    judged = outliers.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert sum(r.kept for r in judged if r.doc_id >= 100) >= 19
+    assert sum(r.kept for r in judged if r.doc_id < 100) >= 58
+
+
 def test_targets_reshare_what_small_sources_lack():
     assert curriculum.source_targets([10, 100, 100], [1, 1, 1], 3) == [30, 90, 90]
     assert curriculum.source_targets([0, 0], [1, 2], 3) == [0, 0]
