@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, base: str) -> DataFrame:
 
 def join_similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share most of their five-word sequences."""
-    return ngram_join.ngram_groups(_table(spark, base, "documents"))
+    return ngram_join.ngram_groups(_table(spark, base, "documents")).drop("row_key", "leader")
 
 
 def filter_urls(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrow_text import mixed, shingles, slices
@@ -55,13 +55,18 @@ def _signed(column: pa.Array, n: int, bands: int, rows: int) -> Iterator[tuple]:
         yield found, bounds, keys
 
 
+def row_key() -> Column:
+    """A hash that tells rows apart, also those that share an id but not a text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """doc_id, two hashes and the size of the document's n-gram set, and its band keys."""
+    """doc_id, row_key, two hashes and the size of the document's n-gram set, and its band keys."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, firsts, seconds, keys = [], [], [], []
-            for found, bounds, key in _signed(batch.column(1), n, bands, rows):
+            for found, bounds, key in _signed(batch.column(2), n, bands, rows):
                 sizes.append(np.diff(bounds))
                 for out, values in ((firsts, mixed(found)), (seconds, mixed(found ^ np.uint64(0x5851F42D4C957F2D)))):
                     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
@@ -70,12 +75,12 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             if sizes:
                 flat = np.concatenate(keys)
                 lists = pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * bands, flat.ravel())
-                columns = [batch.column(0), *(pa.array(np.concatenate(x).astype(np.int64)) for x in (firsts, seconds, sizes)), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_a", "set_b", "n_shingles", "bands"])
+                columns = [*batch.columns[:2], *(pa.array(np.concatenate(x).astype(np.int64)) for x in (firsts, seconds, sizes)), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "set_a", "set_b", "n_shingles", "bands"])
 
-    ids = docs.select("doc_id", "text")
+    ids = docs.select("doc_id", row_key().alias("row_key"), "text")
     kind = ids.schema["doc_id"].dataType.simpleString()
-    return ids.mapInArrow(of, f"doc_id {kind}, set_a long, set_b long, n_shingles long, bands array<long>")
+    return ids.mapInArrow(of, f"doc_id {kind}, row_key long, set_a long, set_b long, n_shingles long, bands array<long>")
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -84,16 +89,16 @@ def _candidates(classes: DataFrame) -> DataFrame:
     A bucket with the same members as one of an earlier band adds no pair and
     is left out.
     """
-    members = classes.select("doc_id", "copies", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    same = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"same{i}") for i in range(2)]
+    members = classes.select("row_key", "copies", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    same = [F.bit_xor(F.xxhash64("row_key", F.lit(i))).alias(f"same{i}") for i in range(2)]
     buckets = members.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), *same).where("n > 1")
     buckets = buckets.groupBy("n", "same0", "same1").agg(F.min(F.struct("band", "key", "weight")).alias("b"))
     tiles = F.ceil(F.greatest(F.col("n") / TILE_MEMBERS, F.col("b.weight") / TILE_SHINGLES))
     met = members.join(buckets.select("b.band", "b.key", tiles.alias("tiles")), ["band", "key"])
-    own = F.pmod(F.xxhash64("doc_id"), "tiles")
+    own = F.pmod(F.xxhash64("row_key"), "tiles")
     return (
-        met.select("band", "key", "doc_id", "copies", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
-        .select("band", "key", "doc_id", "copies", F.least("own", "other").alias("tile_a"), F.greatest("own", "other").alias("tile_b"), "own")
+        met.select("band", "key", "row_key", "copies", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
+        .select("band", "key", "row_key", "copies", F.least("own", "other").alias("tile_a"), F.greatest("own", "other").alias("tile_b"), "own")
     )
 
 
@@ -118,7 +123,7 @@ def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 
 
 def _verified(candidates: DataFrame, docs: DataFrame, n: int, bands: int, rows: int, threshold: float) -> DataFrame:
-    """doc_id, its links in one pair of tiles, and the smallest document it is joined with there."""
+    """row_key, its links in one pair of tiles, and the smallest key it is joined with there."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -133,7 +138,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, n: int, bands: int, rows:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for (band, _, tile_a, tile_b), group in groupby(members(batches), itemgetter(0)):
-            # Rows that repeat an id have one text each; the class stands for the first.
+            # Equal rows share a key and a text; one of them is enough.
             group = list({x[1]: x for x in group}.values())
             ids, copies, own = (np.array([x[i] for x in group]) for i in (1, 2, 3))
             keys = np.array([x[5] for x in group])
@@ -152,11 +157,11 @@ def _verified(candidates: DataFrame, docs: DataFrame, n: int, bands: int, rows:
             yield batch_of(out)
 
     def batch_of(out: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out)], ["doc_id", "links", "root"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out)], ["row_key", "links", "root"])
 
     unit = ["band", "key", "tile_a", "tile_b"]
-    texts = candidates.join(docs.select("doc_id", "text"), "doc_id").select(*unit, "doc_id", "copies", "own", "text")
-    return texts.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(compare, "doc_id long, links long, root long")
+    texts = candidates.join(docs.select(row_key().alias("row_key"), "text"), "row_key").select(*unit, "row_key", "copies", "own", "text")
+    return texts.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(compare, "row_key long, links long, root long")
 
 
 def ngram_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
@@ -165,7 +170,9 @@ def ngram_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: fl
     Words are runs of letters and digits without regard to case. ``doc_id`` is
     an integer. Returns one row per row of ``docs``: doc_id, group_id (the
     smallest doc_id reachable over links), n_links (other documents linked
-    directly) and copy_of (the smallest doc_id with an equal set of n-grams).
+    directly), copy_of (the smallest doc_id with an equal set of n-grams), row_key
+    and leader (the row_key of the row that stands for the group). Rows that share
+    an id are linked each by their own text.
 
     A text with fewer than ``n`` words has one n-gram of them all. A null or
     empty text, or one without letters and digits, is linked with nothing. A
@@ -179,29 +186,34 @@ def ngram_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: fl
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = written(
         signed.where("n_shingles > 0").groupBy(*same_set).agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")
-        ),
+            F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "row_key"))).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+        ).select(*same_set, "first.*", "copies", "bands"),
         "ngram-classes",
     )
     named = classes.where("doc_id is not null")
     found = written(_verified(_candidates(named), docs, n, bands, rows, threshold), "ngram-links")
-    groups = connected_components(found.select("doc_id"), found.select(F.col("doc_id").alias("src"), F.col("root").alias("dst")), "doc_id")
-    links = found.groupBy("doc_id").agg(F.sum("links").alias("links")).join(groups, "doc_id")
-    judged = classes.join(links, "doc_id", "left").select(
+    groups = connected_components(found.select("row_key"), found.select(F.col("row_key").alias("src"), F.col("root").alias("dst")), "row_key")
+    links = found.groupBy("row_key").agg(F.sum("links").alias("links")).join(groups, "row_key")
+    firsts = links.join(named.select("row_key", "doc_id"), "row_key").groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    links = links.join(firsts, "component").select("row_key", "links", F.col("first.doc_id").alias("group_id"), F.col("first.row_key").alias("leader"))
+    judged = classes.join(links, "row_key", "left").select(
         *same_set,
-        F.coalesce("component", "doc_id").alias("group_id"),
+        F.coalesce("group_id", "doc_id").alias("group_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.col("doc_id").alias("copy_of"),
+        F.coalesce("leader", "row_key").alias("leader"),
     )
     return signed.join(judged, same_set, "left").select(
         "doc_id",
         F.coalesce("group_id", "doc_id").alias("group_id"),
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("copy_of", "doc_id").alias("copy_of"),
+        "row_key",
+        F.coalesce("leader", "row_key").alias("leader"),
     )
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that lead their group, all columns kept, repeated rows once."""
-    others = groups.where("doc_id <> group_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    """The documents that lead their group and those without an id, all columns kept, repeated rows once."""
+    others = groups.where("doc_id is not null and row_key <> leader").select(F.col("row_key").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(others, "_row", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 
 from salesmart.llm import embedding_links, ngram_join
+from tests.llm.conftest import prose
 
 
 def all_pairs(ids, similar):
@@ -52,6 +53,17 @@ def test_one_document_of_each_group_stays(docs):
     assert ngram_join.ngram_groups(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_linked_by_their_own_texts(spark):
+    # Made-up texts: 5 has a copy of 3, a near copy of 9, and a text of its own.
+    first, second, own = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(3, first), (5, first), (5, second + " more"), (9, second), (5, own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = ngram_join.ngram_groups(docs)
+    assert sorted(tuple(r)[:3] for r in groups.collect()) == [(3, 3, 1), (5, 3, 1), (5, 5, 0), (5, 5, 1), (9, 5, 1)]
+    kept = {tuple(r) for r in ngram_join.one_per_group(docs, groups).collect()}
+    assert kept == {(3, first), (5, second + " more"), (5, own)}
+
+
 def test_band_counts_reach_the_recall():
     for threshold in (0.5, 0.8, 0.9):
         bands, rows = ngram_join.choose_bands(threshold, 0.99)
