@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import curriculum, embedding_links, lattice_lm, ngram_join, outliers, packing, personal_data, quality_model, sharding, url_filter
+from salesmart.llm import (
+    centroids,
+    curriculum,
+    embedding_links,
+    lattice_lm,
+    ngram_join,
+    outliers,
+    packing,
+    personal_data,
+    quality_model,
+    secret_scan,
+    sharding,
+    url_filter,
+)
 from salesmart.session import new_run_folder
 
 #: Host with its subdomains, start of the path, verdict.
@@ -75,3 +88,13 @@ def judge_quality(spark: SparkSession, base: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-equal embeddings of one label."""
     return embedding_links.embedding_groups(_table(spark, base, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Spans of secrets in every document."""
+    return secret_scan.secrets(_table(spark, base, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every embedding, with the spread of the clusters."""
+    return centroids.cluster_vectors(_table(spark, base, "embeddings"))
