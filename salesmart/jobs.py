@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import history
-from salesmart.plans import analytics, marts, quality, refresh, reports
+from salesmart.plans import analytics, margins, marts, quality, refresh, reports, restated
 from salesmart.session import new_run_folder
+from salesmart.sources.scratch import written
 from salesmart.sources.tables import SourceTables
 
 
@@ -53,13 +54,21 @@ def load_clean_product_dim(t: SourceTables) -> DataFrame:
 
 
 def load_costed_lines(t: SourceTables) -> DataFrame:
-    return marts.costed_lines(load_fact_lines(t), load_clean_product_dim(t))
+    """The fact lines are written once: an order's freight shares need its sums
+    and its lines, and would otherwise bring the whole feed up to date twice."""
+    return marts.costed_lines(written(load_fact_lines(t), "fact-lines"), load_clean_product_dim(t))
 
 
 def load_line_profit(t: SourceTables) -> DataFrame:
     return marts.line_profit_view(load_costed_lines(t))
 
 
+def load_sales_lines(t: SourceTables) -> DataFrame:
+    """``line_profit`` for reports that read neither freight nor profit: Spark
+    drops the freight sums from such plans, so nothing needs to be written."""
+    return marts.line_profit(load_fact_lines(t), load_clean_product_dim(t))
+
+
 # ----------------------------------------------------------------- mart jobs
 
 
@@ -81,7 +90,7 @@ def repair_offers(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, base: str) -> DataFrame:
     """Load table ``sales_fact`` from repaired current lines."""
-    return refresh.stored(spark, load_sales_fact(_tables(spark, base)), "sales_fact")
+    return refresh.store_sales_fact(spark, _tables(spark, base))
 
 
 def product_dim(spark: SparkSession, base: str) -> DataFrame:
@@ -147,8 +156,8 @@ def order_weight_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offer_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """Quantity, offer and discount combinations after the repair."""
-    return marts.offer_matrix(load_sales_fact(_tables(spark, base)))
+    """Reload ``sales_fact`` from repaired lines and list its quantity, offer and discount combinations."""
+    return marts.offer_matrix(sales_fact(spark, base))
 
 
 def price_ranges(spark: SparkSession, base: str) -> DataFrame:
@@ -296,6 +305,12 @@ def quarantine_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return refresh.split_order_lines(spark, _tables(spark, base))[0]
 
 
+def offer_terms_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Repaired lines that break the terms of their offer."""
+    t = _tables(spark, base)
+    return quality.offer_terms_audit(load_current_orders(t), marts.repair_offers(load_current_lines(t)), t.offer)
+
+
 def trusted_sales_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the fact from the lines that pass the quarantine checks."""
     return refresh.trusted_sales_load(spark, _tables(spark, base))
@@ -344,14 +359,33 @@ def price_change_impact(
     return reports.price_change_impact(load_current_lines(t), load_current_orders(t), t.price_history, window_days)
 
 
+def product_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Units of each product per territory and season against the expected ones."""
+    t = _tables(spark, base)
+    return reports.product_affinity(load_current_orders(t), load_current_lines(t), t.territory)
+
+
+def product_margin_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly margin per product and run of unchanged list price."""
+    t = _tables(spark, base)
+    return margins.product_margin_trend(load_current_orders(t), load_current_lines(t), t.price_history, t.cost_history)
+
+
+def profit_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Change of gross profit per category and year, by cause."""
+    t = _tables(spark, base)
+    categories = marts.impute_category(marts.resolved_products(t.product, t.subcategory, t.category))
+    return margins.profit_bridge(load_current_orders(t), load_current_lines(t), categories, t.cost_history)
+
+
 def top_products(spark: SparkSession, base: str, k: int = reports.TOP_K) -> DataFrame:
     """Best-selling products per territory and season."""
-    return reports.top_products(load_line_profit(_tables(spark, base)), k)
+    return reports.top_products(load_sales_lines(_tables(spark, base)), k)
 
 
 def season_category_sales(spark: SparkSession, base: str) -> DataFrame:
     """Revenue by category and season."""
-    return reports.season_category_sales(load_line_profit(_tables(spark, base)))
+    return reports.season_category_sales(load_sales_lines(_tables(spark, base)))
 
 
 def monthly_sales_cube(spark: SparkSession, base: str) -> DataFrame:
@@ -392,7 +426,7 @@ def hot_product_daily(spark: SparkSession, base: str, product_id: int = reports.
 
 def discount_uplift_test(spark: SparkSession, base: str) -> DataFrame:
     """t statistic of discounted against undiscounted units per subcategory."""
-    return reports.discount_uplift_test(load_line_profit(_tables(spark, base)))
+    return reports.discount_uplift_test(load_sales_lines(_tables(spark, base)))
 
 
 def freight_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -419,6 +453,28 @@ def nightly_refresh(spark: SparkSession, base: str) -> DataFrame:
     return refresh.nightly_refresh(spark, _tables(spark, base))
 
 
+def publish_reporting_views(spark: SparkSession, base: str) -> DataFrame:
+    """Load the tables, publish line_profit and price_ranges as lasting views,
+    and describe what another session finds in them."""
+    t = _tables(spark, base)
+    refresh.load_reporting_tables(spark, t)
+    refresh.publish_views(spark, t)
+    return refresh.describe_views(spark)
+
+
+def sales_fact_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every past state of the fact, stored as ``sales_fact_history``."""
+    t = _tables(spark, base)
+    history = restated.sales_fact_history(t.order_header, t.order_detail, t.territory, t.offer)
+    return refresh.stored(spark, history, "sales_fact_history")
+
+
+def revenue_restatement(spark: SparkSession, base: str, close_days: int = restated.DEFAULT_CLOSE_DAYS) -> DataFrame:
+    """Revenue of each month when its books closed and now."""
+    t = _tables(spark, base)
+    return restated.revenue_restatement(t.order_header, t.order_detail, close_days)
+
+
 def export_line_profit_csv(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Write line_profit as a CSV extract; returns the rows read back from it."""
     target = path or new_run_folder(spark, "line_profit_csv")
@@ -452,7 +508,7 @@ def approx_customers_by_territory(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_line_total_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate line-total quantiles per category."""
-    return analytics.approx_line_total_quantiles(load_line_profit(_tables(spark, base)))
+    return analytics.approx_line_total_quantiles(load_sales_lines(_tables(spark, base)))
 
 
 def approx_top_products(spark: SparkSession, base: str, k: int = analytics.TOP_K) -> DataFrame:
@@ -477,7 +533,7 @@ def co_purchase_groups(spark: SparkSession, base: str, min_orders: int = analyti
 
 def discount_effect_model(spark: SparkSession, base: str) -> DataFrame:
     """Poisson model of units per line against discount and controls."""
-    return analytics.discount_effect_model(load_line_profit(_tables(spark, base)))
+    return analytics.discount_effect_model(load_sales_lines(_tables(spark, base)))
 
 
 def demand_forecast(spark: SparkSession, base: str, horizon: int = analytics.FORECAST_HORIZON) -> DataFrame:

@@ -125,8 +125,8 @@ def repair_offers(
 # ------------------------------------------------------------------- sales fact
 
 
-def fact_orders(orders: DataFrame, territory: DataFrame) -> DataFrame:
-    """Order columns of the fact, with the territory name looked up."""
+def fact_orders(orders: DataFrame, territory: DataFrame, *keep: str) -> DataFrame:
+    """Order columns of the fact, with the territory name looked up, and the columns to ``keep``."""
     named = enrich(orders, territory, "territory_id", {"territory_name": "name"}, "territory")
     order_date = F.col("order_date").cast("date")
     return named.select(
@@ -139,11 +139,12 @@ def fact_orders(orders: DataFrame, territory: DataFrame) -> DataFrame:
         F.col("total_due").alias("order_total_due"),
         "territory_id",
         "territory_name",
+        *keep,
     )
 
 
-def fact_line_columns(lines: DataFrame, offer: DataFrame) -> DataFrame:
-    """Line columns of the fact, with the offer description looked up."""
+def fact_line_columns(lines: DataFrame, offer: DataFrame, *keep: str) -> DataFrame:
+    """Line columns of the fact, with the offer description looked up, and the columns to ``keep``."""
     named = enrich(lines, offer, "offer_id", {"offer_description": "description"}, "offer")
     return named.select(
         "order_id",
@@ -156,6 +157,7 @@ def fact_line_columns(lines: DataFrame, offer: DataFrame) -> DataFrame:
         "discount",
         discount_flag(F.col("discount")).alias("discount_flag"),
         round_money(F.col("line_total")).alias("line_total"),
+        *keep,
     )
 
 
@@ -170,15 +172,19 @@ def lineless_orders(orders: DataFrame, lines: DataFrame, territory: DataFrame) -
     """Fact rows of orders without any line: the line columns are NULL, and
     the NULL discount gives discount flag 1."""
     with_lines = lines.select("order_id").distinct()
-    bare = fact_orders(orders, territory).join(with_lines, "order_id", "left_anti")
+    return without_line_columns(fact_orders(orders, territory).join(with_lines, "order_id", "left_anti"))
+
+
+def without_line_columns(orders: DataFrame, *keep: str) -> DataFrame:
+    """Fact rows for ``orders`` (in the fact's order columns) with NULL line columns, and the columns to ``keep``."""
     fills = {
         f.name: F.lit(None).cast(f.dataType)
         for f in SALES_FACT.fields
         if f.name in FACT_LINE_COLUMNS
     }
     fills["discount_flag"] = discount_flag(F.lit(None).cast("double"))
-    return bare.select(
-        *[fills[name].alias(name) if name in fills else F.col(name) for name in SALES_FACT.fieldNames()]
+    return orders.select(
+        *[fills[name].alias(name) if name in fills else F.col(name) for name in SALES_FACT.fieldNames()], *keep
     )
 
 

@@ -351,3 +351,25 @@ def rejected_lines(flagged: DataFrame) -> DataFrame:
 def accepted_lines(flagged: DataFrame) -> DataFrame:
     """Flagged lines that pass every check."""
     return flagged.where(F.size("reasons") == 0).drop("reasons")
+
+
+def offer_terms_audit(orders: DataFrame, lines: DataFrame, offer: DataFrame) -> DataFrame:
+    """Lines on a known offer that break its quantity limits, its dates or its
+    discount, each with the terms that it breaks. ``lines`` are repaired ones.
+
+    Both end days belong to an offer. An unknown order date breaks nothing."""
+    terms = {"_pct": "discount_pct", "_from": "start_date", "_to": "end_date", "_min": "min_qty", "_max": "max_qty"}
+    known = checked_lookup(offer, "offer_id", terms, "offer")
+    day = F.col("order_date")
+    dated = orders.select("order_id", F.to_date("order_date").alias("order_date"))
+    checks = {
+        "quantity": (F.col("quantity") < F.col("_min")) | F.coalesce(F.col("quantity") > F.col("_max"), F.lit(False)),
+        "date": (day < F.to_date("_from")) | (day > F.to_date("_to")),
+        "discount": F.round("discount", 4) != F.round("_pct", 4),
+    }
+    broken = F.filter(F.array(*(F.when(broken, F.lit(name)) for name, broken in checks.items())), lambda term: term.isNotNull())
+    return (
+        lines.join(known, "offer_id").join(dated, "order_id", "left")
+        .select("line_id", "order_id", "order_date", "offer_id", "quantity", "discount", broken.alias("broken_terms"))
+        .where(F.size("broken_terms") > 0)
+    )

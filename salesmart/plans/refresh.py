@@ -25,21 +25,27 @@ from pyspark.sql import types as T
 
 from salesmart.operators.history import price_ranges
 from salesmart.plans import marts, quality
+from salesmart.plans.views import view_statements
 from salesmart.session import checkpoint_root
 from salesmart.sources.schemas import LINE_PROFIT, PRICE_RANGES, PRODUCT_DIM, SALES_FACT
 from salesmart.sources.sinks import (
     conform,
+    current_location,
     overwrite_partitions,
     publish_table,
     read_csv_extract,
+    switch_table,
+    version_path,
     write_csv_extract,
 )
 from salesmart.sources.scratch import written
-from salesmart.sources.tables import SourceTables
+from salesmart.sources.tables import SourceTables, table_path
 
 DERIVED_TABLES = ("sales_fact", "product_dim")
 PUBLISHED = ("sales_fact", "product_dim", "line_profit", "price_ranges")
 DEFAULT_SINCE = dt.datetime(2024, 7, 1)
+# Orders whose fact rows are stored, and rewritten, together.
+ORDERS_PER_BLOCK = 1_000_000
 
 PARTITIONED_LINE_PROFIT = T.StructType(
     [T.StructField("order_month", T.DateType(), True), *LINE_PROFIT.fields]
@@ -83,17 +89,31 @@ def build_product_dim(t: SourceTables, clean: bool = True) -> DataFrame:
     return conform(marts.clean_product_dim(dim) if clean else dim, PRODUCT_DIM)
 
 
+def store_sales_fact(spark: SparkSession, t: SourceTables, root: str | None = None) -> DataFrame:
+    """Load table ``sales_fact`` and return the version just written.
+
+    The rows with lines are written first. Which orders have none is then read
+    from the stored order ids, so the line feed is scanned only once. Readers
+    see the new version when both parts are there."""
+    path = version_path(root or table_root(spark), "sales_fact")
+    orders, lines = marts.current_orders(t.order_header), marts.repair_offers(marts.current_order_lines(t.order_detail))
+    conform(marts.fact_lines(orders, lines, t.territory, t.offer), SALES_FACT).write.parquet(path)
+    with_lines = spark.read.schema(SALES_FACT).parquet(path)
+    conform(marts.lineless_orders(orders, with_lines, t.territory), SALES_FACT).write.mode("append").parquet(path)
+    switch_table(spark, "sales_fact", path)
+    return spark.read.schema(SALES_FACT).parquet(path)
+
+
 def refresh_table(spark: SparkSession, t: SourceTables, name: str, root: str | None = None) -> DataFrame:
     """Rebuild derived table ``name`` from its sources and publish it in full.
     The dimension is published as loaded; ``nightly_refresh`` cleans it in the
     same plan."""
     if name == "sales_fact":
-        df = build_sales_fact(t)
+        store_sales_fact(spark, t, root)
     elif name == "product_dim":
-        df = build_product_dim(t, clean=False)
+        publish_table(spark, build_product_dim(t, clean=False), name, root or table_root(spark))
     else:
         raise UnknownTableError(f"no refresh for table {name!r}; known: {', '.join(DERIVED_TABLES)}")
-    publish_table(spark, df, name, root or table_root(spark))
     return spark.table(name)
 
 
@@ -103,16 +123,39 @@ def nightly_refresh(spark: SparkSession, t: SourceTables, root: str | None = Non
 
     Each step replaces its output as a whole, so a run that stopped part-way
     and is started again ends with the same tables as one clean run."""
-    root = root or table_root(spark)
-    publish_table(spark, build_sales_fact(t), "sales_fact", root)
-    publish_table(spark, build_product_dim(t, clean=True), "product_dim", root)
-    profit = marts.line_profit(spark.table("sales_fact"), spark.table("product_dim"))
-    profit.createOrReplaceTempView("line_profit")
-    price_ranges(t.price_history).createOrReplaceTempView("price_ranges")
-    counts = [(name, spark.table(name).count()) for name in PUBLISHED]
+    load_reporting_tables(spark, t, root)
+    publish_views(spark, t)
+    counts = [(name, spark.newSession().table(name).count()) for name in PUBLISHED]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def load_reporting_tables(spark: SparkSession, t: SourceTables, root: str | None = None) -> None:
+    """Load ``sales_fact`` and the cleaned ``product_dim``, the tables that the reporting views read."""
+    store_sales_fact(spark, t, root)
+    publish_table(spark, build_product_dim(t, clean=True), "product_dim", root or table_root(spark))
+
+
+def publish_views(spark: SparkSession, t: SourceTables) -> None:
+    """Publish ``line_profit`` and ``price_ranges`` as lasting views, replacing earlier ones.
+
+    ``line_profit`` reads the current versions of the loaded tables and
+    ``price_ranges`` the price history where it lies, so reloads show through."""
+    for name, text in view_statements(table_path(t.base, "price_history")).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+
+
+def describe_views(spark: SparkSession, names: tuple[str, ...] = ("line_profit", "price_ranges")) -> DataFrame:
+    """One row per view and column as another session reads them: its type, the view's rows and the column's NULLs."""
+    rows = []
+    for name in names:
+        view = spark.newSession().table(name)
+        counts = view.agg(F.count("*"), *(F.count_if(F.isnull(c)) for c in view.columns)).first()
+        rows += [(name, i + 1, f.name, f.dataType.simpleString(), counts[0], counts[i + 1]) for i, f in enumerate(view.schema)]
+    return spark.createDataFrame(
+        rows, "view_name string, position int, column_name string, column_type string, row_count bigint, null_count bigint"
+    )
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Publish ``df`` as table ``name`` and return the version just written,
     which later loads leave as it is."""
@@ -223,20 +266,40 @@ def _max_modified(*frames: DataFrame) -> dt.datetime | None:
     return max(marks) if marks else None
 
 
-def initial_sales_fact(spark: SparkSession, t: SourceTables, since: dt.datetime, root: str) -> DataFrame:
-    """Build the fact from rows recorded up to ``since`` and set the mark."""
-    publish_table(spark, build_sales_fact(t, until=since), "sales_fact", root)
+def in_order_blocks(fact: DataFrame, orders_per_block: int) -> DataFrame:
+    """Fact rows with ``order_block``, the range of order ids that they are stored by.
+
+    Orders never change their block, and changes mostly concern recent orders,
+    so a merge rewrites few blocks however long the history is."""
+    return fact.select(*SALES_FACT.fieldNames(), _order_block(orders_per_block).alias("order_block"))
+
+
+def _order_block(orders_per_block: int) -> Column:
+    return F.expr(f"order_id div {orders_per_block}")
+
+
+def initial_sales_fact(
+    spark: SparkSession, t: SourceTables, since: dt.datetime, root: str, orders_per_block: int = ORDERS_PER_BLOCK
+) -> DataFrame:
+    """Build the fact from rows recorded up to ``since``, stored by blocks of orders, and set the mark."""
+    blocks = in_order_blocks(build_sales_fact(t, until=since), orders_per_block)
+    publish_table(spark, blocks, "sales_fact", root, partition_by=["order_block"])
     record_high_water(spark, "sales_fact", since, root)
-    return spark.table("sales_fact")
+    return stored_fact(spark)
+
+
+def stored_fact(spark: SparkSession) -> DataFrame:
+    """The rows of table ``sales_fact`` in the columns of the fact."""
+    return spark.table("sales_fact").select(*SALES_FACT.fieldNames())
 
 
-def merge_sales_fact(spark: SparkSession, t: SourceTables, root: str) -> DataFrame:
+def merge_sales_fact(spark: SparkSession, t: SourceTables, root: str, orders_per_block: int = ORDERS_PER_BLOCK) -> DataFrame:
     """Merge header and line rows recorded after the mark into sales_fact.
 
-    Affected orders are those of changed headers, of changed line versions,
-    and the orders that held a changed line before (a line may move). Their
-    fact rows are rebuilt from all rows recorded up to the new mark; the rows
-    of every other order are kept as stored."""
+    Only blocks with affected orders are written: those of changed headers, and
+    those that a changed line is or was in (a line may move). Their rows are
+    rebuilt from the feeds, not from what is stored, up to the new mark. So a
+    merge that stopped anywhere is made good by running it again."""
     mark = read_high_water(spark, "sales_fact")
     if mark is None:
         raise RuntimeError("sales_fact has no high-water mark; run initial_sales_fact first")
@@ -244,29 +307,23 @@ def merge_sales_fact(spark: SparkSession, t: SourceTables, root: str) -> DataFra
     detail_changes = t.order_detail.where(F.col("modified_date") > _moment(mark))
     new_mark = _max_modified(header_changes, detail_changes)
     if new_mark is None:
-        return spark.table("sales_fact")
-
-    stored = spark.table("sales_fact")
-    changed_lines = detail_changes.select("line_id").distinct()
-    affected = (
-        header_changes.select("order_id")
-        .unionByName(detail_changes.select("order_id"))
-        .unionByName(stored.join(changed_lines, "line_id", "left_semi").select("order_id"))
-        .distinct()
-    )
-    header = t.order_header.where(F.col("modified_date") <= _moment(new_mark))
-    detail = t.order_detail.where(F.col("modified_date") <= _moment(new_mark))
-    candidate_lines = (
-        detail.join(affected, "order_id", "left_semi").select("line_id").unionByName(changed_lines).distinct()
-    )
-    lines = marts.current_order_lines(detail.join(candidate_lines, "line_id", "left_semi"))
-    lines = marts.repair_offers(lines).join(affected, "order_id", "left_semi")
-    orders = marts.current_orders(header.join(affected, "order_id", "left_semi"))
-    fresh = conform(marts.sales_fact(orders, lines, t.territory, t.offer), SALES_FACT)
-    merged = stored.join(affected, "order_id", "left_anti").unionByName(fresh)
-    publish_table(spark, merged, "sales_fact", root)
+        return stored_fact(spark)
+
+    block = _order_block(orders_per_block).alias("order_block")
+    header = t.order_header.where(F.col("modified_date") <= _moment(new_mark)).select("*", block)
+    detail = t.order_detail.where(F.col("modified_date") <= _moment(new_mark)).select("*", block)
+    versions = detail.select("line_id", "order_block").join(detail_changes.select("line_id").distinct(), "line_id", "left_semi")
+    touched = written(header_changes.select(block).unionByName(versions.select("order_block")).distinct(), "touched-blocks")
+
+    ever_inside = detail.join(touched, "order_block", "left_semi").select("line_id").distinct()
+    lines = marts.current_order_lines(detail.join(ever_inside, "line_id", "left_semi")).join(touched, "order_block", "left_semi")
+    orders = marts.current_orders(header.join(touched, "order_block", "left_semi"))
+    fresh = conform(marts.sales_fact(orders, marts.repair_offers(lines), t.territory, t.offer), SALES_FACT)
+    overwrite_partitions(in_order_blocks(fresh, orders_per_block), current_location(spark, "sales_fact"), ["order_block"])
+    spark.sql("MSCK REPAIR TABLE sales_fact")
+    spark.catalog.refreshTable("sales_fact")
     record_high_water(spark, "sales_fact", new_mark, root)
-    return spark.table("sales_fact")
+    return stored_fact(spark)
 
 
 def upsert_sales_fact(

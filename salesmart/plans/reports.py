@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import season_of_year
 from salesmart.operators.allocation import tax_share
 from salesmart.operators.lookups import enrich
 
@@ -444,3 +445,36 @@ def price_change_impact(
         }
     )
     return grouped.withColumn("unit_change", _ratio(F.col("units_after") - F.col("units_before"), F.col("units_before")))
+
+
+def product_affinity(orders: DataFrame, lines: DataFrame, territory: DataFrame) -> DataFrame:
+    """Units of every product at every level of a factor (territory or season)
+    against the units that the sizes of both explain.
+
+    Products and levels that never meet are listed too, with 0 units. Levels
+    are the few territories and seasons, so they are small enough to broadcast."""
+    named = enrich(orders, territory, "territory_id", {"territory_name": "name"}, "territory")
+    levels = F.array(
+        F.struct(F.lit("territory").alias("factor"), F.col("territory_name").alias("level")),
+        F.struct(F.lit("season").alias("factor"), season_of_year(F.col("order_date")).alias("level")),
+    )
+    sold = lines.select("order_id", "product_id", "quantity").join(named.select("order_id", levels.alias("levels")), "order_id")
+    met = sold.groupBy("product_id", "levels").agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
+    met = met.select("product_id", F.explode("levels").alias("at"), "line_count", "units").groupBy("at.factor", "at.level", "product_id")
+    met = met.agg(F.sum("line_count").alias("line_count"), F.sum("units").alias("units"))
+    by_level = met.groupBy("factor", "level").agg(F.sum("units").alias("level_units"))
+    by_level = by_level.withColumn("all_units", F.sum("level_units").over(Window.partitionBy("factor")))
+    by_product = met.groupBy("factor", "product_id").agg(F.sum("units").alias("product_units"))
+    grid = by_product.join(F.broadcast(by_level), "factor").withColumnsRenamed({"factor": "_factor", "level": "_level", "product_id": "_product"})
+    pair = (F.col("_factor") == F.col("factor")) & F.col("_level").eqNullSafe(F.col("level")) & (F.col("_product") == F.col("product_id"))
+    units = F.coalesce("units", F.lit(0).cast("bigint"))
+    expected = F.when(F.col("all_units") == 0, 0.0).otherwise(F.col("product_units").cast("double") * F.col("level_units") / F.col("all_units"))
+    return grid.join(met, pair, "left").withColumn("expected_units", expected).select(
+        F.col("_factor").alias("factor"),
+        F.col("_level").alias("level"),
+        F.col("_product").alias("product_id"),
+        F.coalesce("line_count", F.lit(0).cast("bigint")).alias("line_count"),
+        units.alias("units"),
+        "expected_units",
+        F.when(F.col("expected_units") != 0, units / F.col("expected_units")).alias("affinity"),
+    )

@@ -70,6 +70,14 @@ PRICE_HISTORY = _schema(
     ("modified_date", TS),
 )
 
+COST_HISTORY = _schema(
+    ("product_id", T.LongType()),
+    ("start_date", TS),
+    ("end_date", TS),
+    ("standard_cost", MONEY),
+    ("modified_date", TS),
+)
+
 TERRITORY = _schema(
     ("territory_id", T.IntegerType()),
     ("name", T.StringType()),
@@ -108,6 +116,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "order_detail": ORDER_DETAIL,
     "product": PRODUCT,
     "price_history": PRICE_HISTORY,
+    "cost_history": COST_HISTORY,
     "territory": TERRITORY,
     "offer": OFFER,
     "subcategory": SUBCATEGORY,

@@ -41,19 +41,42 @@ def publish_table(
 ) -> str:
     """Write ``df`` as a new version of catalog table ``name`` (Parquet below
     ``root/name``) and make it the table's current version. Returns its path."""
-    path = f"{root.rstrip('/')}/{name}/version={version or new_version_id()}"
+    path = version_path(root, name, version)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if spark.catalog.tableExists(name):
+    switch_table(spark, name, path, partitioned=bool(partition_by))
+    return path
+
+
+def version_path(root: str, name: str, version: str | None = None) -> str:
+    """The folder of a new version of table ``name``."""
+    return f"{root.rstrip('/')}/{name}/version={version or new_version_id()}"
+
+
+def switch_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
+    """Make the Parquet files below ``path`` the current version of catalog table ``name``.
+
+    View ``<name>_current`` follows the table. A session that has read a table
+    keeps its location, but looks up the text of a view each time, so lasting
+    views read this one and show a reload in every session."""
+    known = spark.catalog.listColumns(name) if spark.catalog.tableExists(name) else []
+    if known and not partitioned and not any(c.isPartition for c in known):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
+        # The catalog keeps a folder for every partition, which a new location of the table would not change.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet")
-        if partition_by:
+        if partitioned:
             spark.sql(f"MSCK REPAIR TABLE {name}")
-    return path
+    spark.sql(f"CREATE OR REPLACE VIEW {current_view(name)} AS SELECT * FROM parquet.`{path}`")
+
+
+def current_view(name: str) -> str:
+    """The lasting view of the current version of table ``name``."""
+    return f"{name}_current"
 
 
 def current_location(spark: SparkSession, name: str) -> str | None:

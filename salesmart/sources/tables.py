@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, base: str, name: str, verify: bool = True) -
 
 
 class SourceTables:
-    """The eight raw tables below one folder, read lazily and once each."""
+    """The raw tables below one folder, read lazily and once each."""
 
     def __init__(self, spark: SparkSession, base: str, verify: bool = True):
         self.spark = spark
@@ -85,6 +85,10 @@ class SourceTables:
     def price_history(self) -> DataFrame:
         return self._read("price_history")
 
+    @cached_property
+    def cost_history(self) -> DataFrame:
+        return self._read("cost_history")
+
     @cached_property
     def territory(self) -> DataFrame:
         return self._read("territory")

@@ -84,6 +84,26 @@ def test_upsert_equals_full_load(spark, odd_dir, root, since):
     assert _rows(refresh.merge_sales_fact(spark, t, root)) == _rows(merged)
 
 
+def test_merge_writes_only_blocks_with_changed_orders(spark, small_dir, root):
+    t, size = SourceTables(spark, small_dir), 50
+    changes = lambda since: F.col("modified_date") > F.lit(since.isoformat()).cast("timestamp_ntz")
+    since = t.order_detail.agg(F.max("modified_date")).first()[0] - dt.timedelta(days=3)
+    refresh.initial_sales_fact(spark, t, since, root, size)
+    folder = current_location(spark, "sales_fact").removeprefix("file:")
+    times = lambda: {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+    before = times()
+    merged = refresh.merge_sales_fact(spark, t, root, size)
+    assert _rows(merged) == _rows(refresh.build_sales_fact(t))
+    kept = {f for f, at in times().items() if before.get(f) == at}
+    line_ids = t.order_detail.where(changes(since)).select("line_id").distinct()
+    orders = t.order_detail.join(line_ids, "line_id", "left_semi").select("order_id").union(t.order_header.where(changes(since)).select("order_id"))
+    touched = orders.selectExpr(f"order_id div {size}").distinct().count()
+    blocks = spark.table("sales_fact").select("order_block").distinct().count()
+    assert 0 < touched < blocks / 2 and len(kept) >= blocks - touched
+    # A full load replaces the blocks by a table without them.
+    assert _rows(jobs.sales_fact(spark, small_dir)) == _rows(spark.table("sales_fact")) == _rows(merged)
+
+
 @pytest.mark.parametrize("since", [dt.datetime(2020, 1, 1), dt.datetime(2024, 7, 1)])
 def test_incremental_price_ranges_equal_full(spark, odd_dir, root, since):
     t = SourceTables(spark, odd_dir)
