@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.names import unused
 from salesmart.sources.scratch import written
 
 Schedule = Sequence[tuple[float, float]]
@@ -90,12 +91,13 @@ def _laid_out(docs: DataFrame, schedules: Sequence[Schedule], most_repeats: int)
 
 
 def mix_plan(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT, most_repeats: int = 3) -> DataFrame:
-    """How often every document of ``docs`` (doc_id, source, text) is read, and where in its source it lies.
+    """How often every document of ``docs`` (doc_id, source, text) is read, and when its source comes to it.
 
     The sources, in order of their names with null last, take the ``schedules``
     in turn. Returns doc_id, source, row_key (a hash of the row), size (words),
-    source_number, source_size, target, copies, and start (words of the source
-    before the document). Only some numbers per source reach the driver.
+    source_number, source_size, target, copies, and starts (for each copy, the
+    words that the source gives before it). Only some numbers per source reach
+    the driver.
 
     All documents of a source are read as often as the target allows. For what
     then remains, they are read in an order by hash; where the words run out,
@@ -105,24 +107,27 @@ def mix_plan(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT, m
     """
     laid = written(_laid_out(docs, schedules, most_repeats), "mix-order")
     full = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(most_repeats)).cast("int")
-    laid = laid.withColumn("copies", F.when(F.col("size") > 0, full).otherwise(0))
-    laid = laid.withColumn("rest", F.col("target") - full * F.col("source_size") - F.col("before"))
+    rounds = F.transform(F.sequence(F.lit(1), F.lit(most_repeats)), lambda k: (k - 1) * F.col("source_size") + F.col("start"))
+    laid = laid.withColumns({"copies": F.when(F.col("size") > 0, full).otherwise(0), "rest": F.col("target") - full * F.col("source_size") - F.col("before")})
     last_block = (F.col("rest") >= 0) & (F.col("rest") < F.col("block_size"))
+    whole = (F.col("rest") >= F.col("block_size")) & (F.col("size") > 0) & (F.col("copies") < most_repeats)
+    laid = laid.withColumn("copies", F.col("copies") + (~last_block & whole).cast("int"))
+    laid = laid.withColumn("starts", F.slice(rounds, 1, F.col("copies")).cast("array<double>"))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("start", kind="stable")
-        left, more = rows["rest"].iloc[0], np.zeros(len(rows), dtype=np.int32)
+        left = rows["rest"].iloc[0]
+        end, more = rows["target"].iloc[0], [[] for _ in range(len(rows))]
         for _ in range(most_repeats - rows["copies"].max()):
             for i, size in enumerate(rows["size"]):
                 if 0 < size <= left:
+                    more[i].append(end - left)
                     left -= size
-                    more[i] += 1
-        return rows.assign(copies=rows["copies"] + more)
+        starts = [[*known, *new] for known, new in zip(rows["starts"], more)]
+        return rows.assign(starts=starts, copies=np.array([len(s) for s in starts], dtype=np.int32))
 
-    whole = (F.col("rest") >= F.col("block_size")) & (F.col("size") > 0) & (F.col("copies") < most_repeats)
-    others = laid.where(~last_block).withColumn("copies", F.col("copies") + whole.cast("int"))
     filled = laid.where(last_block).groupBy("source_number").applyInPandas(fill, laid.schema)
-    return others.unionByName(filled).drop("rest", "before", "block_size")
+    return laid.where(~last_block).unionByName(filled).drop("rest", "before", "block_size")
 
 
 def with_positions(plan: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT) -> DataFrame:
@@ -137,19 +142,20 @@ def with_positions(plan: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_
             out[turn == i] = positions(s, share[turn == i])
         return pd.Series(np.split(out, np.cumsum(copies))[:-1], dtype=object)
 
-    middle = F.col("start") + F.col("size") / 2
-    shares = F.transform(F.sequence(F.lit(1), "copies"), lambda k: ((k - 1) * F.col("source_size") + middle) / F.col("target"))
-    return plan.withColumn("positions", place("source_number", F.when(F.col("copies") > 0, shares).otherwise(F.array().cast("array<double>"))))
+    shares = F.transform("starts", lambda start: (start + F.col("size") / 2) / F.col("target"))
+    return plan.withColumn("positions", place("source_number", shares))
 
 
-def training_order(docs: DataFrame, plan: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT) -> DataFrame:
+def training_order(docs: DataFrame, plan: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT, position: str = "position") -> DataFrame:
     """The mix in training order: every document as often as ``plan`` takes it, with its ``position``.
 
-    Partitions are ranges of position, and each is sorted.
+    Partitions are ranges of position, and each is sorted. A column of the name
+    that ``position`` gives is replaced.
     """
-    taken = with_positions(plan.where("copies > 0"), schedules).select(F.col("row_key").alias("_key"), F.explode("positions").alias("position"))
-    keyed = docs.drop("position").withColumn("_key", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_key"])
-    return keyed.join(taken, "_key").drop("_key").repartitionByRange("position").sortWithinPartitions("position")
+    key = unused(docs, "row_key")
+    taken = with_positions(plan.where("copies > 0"), schedules).select(F.col("row_key").alias(key), F.explode("positions").alias(position))
+    keyed = docs.drop(position).withColumn(key, F.xxhash64("doc_id", "source", "text")).dropDuplicates([key])
+    return keyed.join(taken, key).drop(key).repartitionByRange(position).sortWithinPartitions(position)
 
 
 def mixed_words(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT) -> DataFrame:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from salesmart.llm.arrow_text import _SPACE, slices
 from salesmart.sources.scratch import written
 
 BLOCK_BYTES = 48 << 20
-LONGEST_WORD = 256
+#: Longer words are summed stretch by stretch, so that memory doesn't grow with the pieces in them.
+STRETCH_BYTES = 1 << 16
+CHUNK_WORDS, CHUNK_BYTES = 20_000, 1 << 20
 _MARK = "▁".encode()
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -71,7 +74,7 @@ class Lattice:
     """Sums over all ways to cut words into pieces."""
 
     def __init__(self, pieces: list[bytes], log_p: np.ndarray):
-        self.log_p = log_p
+        self.log_p, self.longest = log_p, max(map(len, pieces))
         codes, self.code = {}, np.full(256, -1, dtype=np.int32)
         for b in sorted({b for p in pieces for b in p}):
             codes[b] = self.code[b] = len(codes)
@@ -92,15 +95,16 @@ class Lattice:
         self.piece = np.full(n, -1, dtype=np.int32)
         self.piece[list(ends)] = list(ends.values())
 
-    def cuts(self, words: list[bytes]) -> Cuts:
-        """``words`` begin with the mark of a word start."""
+    def cuts(self, words: list[bytes], starts: int | None = None) -> Cuts:
+        """``words`` begin with the mark of a word start. Only pieces that begin in the first ``starts`` bytes are found."""
         sizes = np.array([len(w) for w in words])
         data = np.frombuffer(b"".join(words), dtype=np.uint8)
         first = np.cumsum(sizes + 1) - sizes - 1  # a word of n bytes has n + 1 places
         word = np.repeat(np.arange(len(words)), sizes)
         byte = np.arange(len(data))
         place, end = byte + word, np.repeat(np.cumsum(sizes), sizes)
-        node, start, found = np.zeros(len(data), dtype=np.int32), place, []
+        byte, place, end = byte[:starts], place[:starts], end[:starts]
+        node, start, found = np.zeros(len(byte), dtype=np.int32), place, []
         while len(byte):
             node = self.next[node, self.code[data[byte]]]
             byte, place = byte + 1, place + 1
@@ -114,57 +118,80 @@ class Lattice:
         froms, tos, pieces, level = froms[order], tos[order], pieces[order], level[order]
         return Cuts(froms, tos, pieces, np.searchsorted(level, np.arange(1, sizes.max() + 2)), first + sizes, first)
 
-    def forward(self, c: Cuts) -> np.ndarray:
-        """For each place, the log probability of all ways from the word's start to it."""
-        return self._summed(c, c.froms, c.tos, c.first, range(len(c.levels) - 1))
-
-    def _summed(self, c: Cuts, froms: np.ndarray, tos: np.ndarray, origin: np.ndarray, levels) -> np.ndarray:
-        reached = np.full(c.last[-1] + 1, -np.inf)
-        reached[origin] = 0
-        for k in levels:
+    def _forward(self, c: Cuts, reached: np.ndarray) -> None:
+        """Add to each place of ``reached`` the log probability of all ways that lead to it."""
+        for k in range(len(c.levels) - 1):
             part = slice(c.levels[k], c.levels[k + 1])
-            ways, to = reached[froms[part]] + self.log_p[c.pieces[part]], tos[part]
-            new = np.flatnonzero(np.diff(to, prepend=-1))
-            top = np.maximum.reduceat(ways, new)
-            summed = np.add.reduceat(np.exp(ways - np.repeat(top, np.diff(new, append=len(to)))), new)
-            reached[to[new]] = top + np.log(summed)
-        return reached
-
-    def log_probability(self, words: list[bytes]) -> np.ndarray:
-        c = self.cuts(words)
-        return self.forward(c)[c.last]
-
-    def expected_pieces(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used in ``counts[i]`` of each word, over all ways to cut it."""
-        c = self.cuts(words)
-        forward = self.forward(c)
-        use = np.full(len(forward), 0.0)
-        use[c.last] = counts
-        expected = np.zeros(len(self.log_p))
-        # Backwards, the use of a place is dealt to the pieces that end there.
+            ways, to = reached[c.froms[part]] + self.log_p[c.pieces[part]], c.tos[part]
+            if len(to):
+                new = np.flatnonzero(np.diff(to, prepend=-1))
+                top = np.maximum.reduceat(ways, new)
+                summed = np.add.reduceat(np.exp(ways - np.repeat(top, np.diff(new, append=len(to)))), new)
+                reached[to[new]] = np.logaddexp(reached[to[new]], top + np.log(summed))
+
+    def _backward(self, c: Cuts, forward: np.ndarray, use: np.ndarray, expected: np.ndarray) -> None:
+        """Deal the use of each place to the pieces that end there, and on to where they begin."""
         for k in reversed(range(len(c.levels) - 1)):
             part = slice(c.levels[k], c.levels[k + 1])
             froms, tos, pieces = c.froms[part], c.tos[part], c.pieces[part]
             share = use[tos] * np.exp(forward[froms] + self.log_p[pieces] - forward[tos])
             expected += np.bincount(pieces, share, len(expected))
-            use += np.bincount(froms, share, len(use))
-        return expected
+            np.add.at(use, froms, share)
+
+    def _stretches(self, word: bytes, step: int = 1) -> Iterator[tuple[slice, Cuts]]:
+        """The places of a long word in stretches, each with the pieces that begin there; backwards for a ``step`` of -1."""
+        for at in range(0, len(word), STRETCH_BYTES)[::step]:
+            part = word[at : at + STRETCH_BYTES + self.longest]
+            yield slice(at, at + len(part) + 1), self.cuts([part], STRETCH_BYTES)
+
+    def _reached(self, word: bytes) -> np.ndarray:
+        """Forward values of a long word. Those past a stretch carry on what pieces of earlier ones have added."""
+        reached = np.full(len(word) + 1, -np.inf)
+        reached[0] = 0
+        for places, c in self._stretches(word):
+            self._forward(c, reached[places])
+        return reached
 
+    def _of_short(self, words: list[bytes]) -> tuple[Cuts, np.ndarray]:
+        c = self.cuts(words)
+        reached = np.full(c.last[-1] + 1, -np.inf)
+        reached[c.first] = 0
+        self._forward(c, reached)
+        return c, reached
 
-def _parts(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """Words with their start mark, those over ``LONGEST_WORD`` bytes in parts, and each part's word."""
-    parts, owners = [], []
-    for i, w in enumerate(words):
-        w = _MARK + w
-        for at in range(0, len(w), LONGEST_WORD):
-            parts.append(w[at : at + LONGEST_WORD])
-            owners.append(i)
-    return parts, np.array(owners)
+    def log_probability(self, words: list[bytes]) -> np.ndarray:
+        out, long = np.zeros(len(words)), np.array([len(w) > STRETCH_BYTES for w in words], dtype=bool)
+        if not long.all():
+            c, reached = self._of_short([w for w, is_long in zip(words, long) if not is_long])
+            out[~long] = reached[c.last]
+        for i in np.flatnonzero(long):
+            out[i] = self._reached(words[i])[-1]
+        return out
+
+    def expected_pieces(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used in ``counts[i]`` of each word, over all ways to cut it."""
+        expected, long = np.zeros(len(self.log_p)), np.array([len(w) > STRETCH_BYTES for w in words], dtype=bool)
+        if not long.all():
+            c, forward = self._of_short([w for w, is_long in zip(words, long) if not is_long])
+            use = np.zeros(len(forward))
+            use[c.last] = counts[~long]
+            self._backward(c, forward, use, expected)
+        for i in np.flatnonzero(long):
+            forward, use = self._reached(words[i]), np.zeros(len(words[i]) + 1)
+            use[-1] = counts[i]
+            for places, c in self._stretches(words[i], -1):
+                self._backward(c, forward[places], use[places], expected)
+        return expected
 
 
-def _in_chunks(column: pa.Array, size: int = 20_000) -> Iterator[tuple[int, list[bytes]]]:
-    for at in range(0, len(column), size):
-        yield at, column.slice(at, size).to_pylist()
+def _in_chunks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Words with their start mark, some thousand at a time but few long ones, and the first one's row."""
+    ends = np.cumsum(np.append(0, pc.binary_length(column).to_numpy(zero_copy_only=False)))
+    at = 0
+    while at < len(column):
+        to = max(at + 1, min(at + CHUNK_WORDS, int(np.searchsorted(ends, ends[at] + CHUNK_BYTES, side="right")) - 1))
+        yield at, [_MARK + w for w in column.slice(at, to - at).to_pylist()]
+        at = to
 
 
 def read_blocks(docs: DataFrame) -> DataFrame:
@@ -234,8 +261,7 @@ def fit_pieces(words: DataFrame, vocabulary: list[tuple[bytes, float]], rounds:
             for batch in batches:
                 counts = batch.column(1).to_numpy()
                 for at, chunk in _in_chunks(batch.column(0)):
-                    parts, owners = _parts(chunk)
-                    total += lattice.expected_pieces(parts, counts[at + owners])
+                    total += lattice.expected_pieces(chunk, counts[at : at + len(chunk)])
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "uses"])
 
@@ -257,7 +283,7 @@ def score_texts(docs: DataFrame, vocabulary: list[tuple[bytes, float]] | None =
     them, and its end are drawn).
 
     A null or empty text has only its end. A document without an id is training
-    text. Words of more than ``LONGEST_WORD`` bytes are scored in parts.
+    text. Words of any length are scored whole.
     """
     vocabulary = vocabulary or read_vocabulary()
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
@@ -276,8 +302,7 @@ def score_texts(docs: DataFrame, vocabulary: list[tuple[bytes, float]] | None =
         for batch in batches:
             out = np.zeros(len(batch))
             for at, chunk in _in_chunks(batch.column(0)):
-                parts, owners = _parts(chunk)
-                out[at : at + len(chunk)] = np.bincount(owners, lattice.log_probability(parts), len(chunk))
+                out[at : at + len(chunk)] = lattice.log_probability(chunk)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((out + log_word) / np.log(10))], ["word", "c", "log_p"])
 
     known = words.select("word", "c").mapInArrow(probability, "word binary, c long, log_p double")

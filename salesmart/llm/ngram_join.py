@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrow_text import mixed, shingles, slices
 from salesmart.llm.links import Links
+from salesmart.llm.names import unused
 from salesmart.operators.graph import connected_components
 from salesmart.sources.scratch import written
 
@@ -215,5 +216,6 @@ def ngram_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: fl
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that lead their group and those without an id, all columns kept, repeated rows once."""
-    others = groups.where("doc_id is not null and row_key <> leader").select(F.col("row_key").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key()).join(others, "_row", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    row = unused(docs, "row")
+    others = groups.where("doc_id is not null and row_key <> leader").select(F.col("row_key").alias(row)).distinct()
+    return docs.withColumn(row, row_key()).join(others, row, "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])

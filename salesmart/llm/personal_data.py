@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import merge
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -110,13 +112,21 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     order = lambda s: (s[1], KINDS.index(s[0]))
     base = [s for kind, find in BASE_KINDS.items() for s in find(text)] if re.search(r"[0-9@]", text) else []
     spans = list(base)
+    taken = sorted((start, end) for _, start, end in base)
+    for i in range(1, len(taken)):
+        # Base spans can overlap, so each also reaches as far as those before it.
+        taken[i] = taken[i][0], max(taken[i][1], taken[i - 1][1])
     for rule in CONTEXT_RULES:
+        found = []
         for m in rule.pattern.finditer(text):
             start, end = m.span()
             near = text[max(0, start - NEAR_CHARS) : end + NEAR_CHARS]
             score = (rule.score if rule.valid(m[0]) else 0) + (CONTEXT_SCORE if rule.context.search(near) else 0)
-            if score >= THRESHOLD and all(end <= s or e <= start for _, s, e in spans):
-                spans.append((rule.kind, start, end))
+            before = bisect_left(taken, (end,)) - 1
+            if score >= THRESHOLD and (before < 0 or taken[before][1] <= start):
+                found.append((start, end))
+        spans += [(rule.kind, *s) for s in found]
+        taken = list(merge(taken, found))
     return sorted(base, key=order), sorted(spans, key=order)
 
 

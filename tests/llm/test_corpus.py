@@ -99,6 +99,38 @@ def test_mixed_words_come_in_training_order(docs):
     assert sorted(p for r in constant for p in r.positions) != sorted(p for r in rows for p in r.positions)
 
 
+def test_small_sources_are_read_to_the_end_of_the_run(spark):
+    rows = [(i, f"s{i % 20:02}", prose(i, 5 + i % 9)) for i in range(400)]
+    rows = curriculum.mixed_words(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    at = [p for r in rows for p in r.positions]
+    assert len({(r.doc_id % 20, p) for r in rows for p in r.positions}) == len(at)
+    assert min(at) < 0.03 and 0.98 < max(at) < 1
+
+
+def test_no_sequence_is_longer_than_the_context(spark):
+    encode = packing._tokenizer(packing.read_ranks()).encode_ordinary
+    made_up = ["日本語の文章には空白がありません。" * 900, "x" * 9000, "word " * 3000, "\n \t" * 2000, "a\n\nb  c", "", None, prose(1, 5000), "é" * 2001]
+    docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    cut = packing.sequences(docs, context=512).collect()
+    assert all(len(encode(r.text)) <= r.n_tokens <= 512 for r in cut)
+    joined = defaultdict(str)
+    for r in sorted(cut, key=lambda r: (r.doc_id, r.piece)):
+        joined[r.doc_id] += r.text
+    assert joined == {i: t or "" for i, t in enumerate(made_up)}
+    assert sum(r.n_tokens for r in cut if r.doc_id == 7) == len(encode(made_up[7]))
+
+
+def test_batches_follow_the_training_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "BATCHES_PER_BLOCK", 4)
+    rows = spark.range(0, 3000, numPartitions=7).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    rows.write.parquet(str(tmp_path / "rows"))
+    placed = packing.with_order(spark.read.parquet(str(tmp_path / "rows")), "at")
+    assert placed.where("abs(at - doc_id / 3000) > 1e-9").count() == 0
+    packed = packing.length_batches(packing.sequences(placed, 64), budget=100, position="at")
+    blocks = packed.groupBy(F.split("batch", "-")[1].cast("int").alias("block")).agg(F.min("at").alias("low"), F.max("at").alias("high")).orderBy("block").collect()
+    assert len(blocks) > 5 and all(a.high < b.low for a, b in zip(blocks, blocks[1:]))
+
+
 def test_boundaries_have_the_least_padding():
     rng = np.random.default_rng(0)
     for _ in range(30):
@@ -195,6 +227,13 @@ def test_each_stage_keeps_the_columns(spark, docs, tmp_path):
     assert {"batch", "bucket_tokens", "text"} <= set(at.columns)
 
 
+def test_stages_leave_columns_with_their_working_names_alone(spark, docs):
+    clashing = docs.withColumns({c: F.lit("other") for c in ("row", "_row", "_key", "row_key", "position", "_order", "_block")})
+    for _, stage in corpus_pipeline.STAGES:
+        done = stage(spark, clashing, "")
+        assert {tuple(r) for r in done.select("row", "_row", "_key", "row_key", "position", "_order", "_block").distinct().collect()} == {("other",) * 7}
+
+
 def test_stages_take_an_empty_table(spark, docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -68,6 +69,32 @@ def test_context_and_checksums_decide_the_other_kinds():
     assert personal_data.redacted(text, personal_data.find_spans(text)[1]) == "mail [EMAIL] or [IP]."
 
 
+def test_spans_that_context_confirms_never_overlap_others():
+    rng = random.Random(11)
+    # Made-up numbers and names.
+    parts = ["phone ", "ssn ", "token=", "555-010-4567", "123-45-6789", "+1 555 010 4567", "10.0.0.1", "a@b.cd", "abcdefghijklmnop1234", " ", "-", ".", "4111 1111 1111 1111", "konto GB82 WEST 1234 5698 7654 32"]
+    met = 0
+    for _ in range(2000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(2, 16)))
+        base, spans = personal_data.find_spans(text)
+        more, chosen = [s for s in spans if s not in base], list(base)
+        for rule in personal_data.CONTEXT_RULES:
+            for m in rule.pattern.finditer(text):
+                near = text[max(0, m.start() - personal_data.NEAR_CHARS) : m.end() + personal_data.NEAR_CHARS]
+                score = (rule.score if rule.valid(m[0]) else 0) + (personal_data.CONTEXT_SCORE if rule.context.search(near) else 0)
+                free = all(m.end() <= s or e <= m.start() for _, s, e in chosen)
+                chosen += [(rule.kind, *m.span())] * (score >= personal_data.THRESHOLD and free)
+        assert sorted(chosen[len(base) :]) == sorted(more)
+        met += len(more)
+    assert met > 500
+
+
+def test_a_long_text_of_phone_numbers_takes_linear_time():
+    began = time.monotonic()
+    base, spans = personal_data.find_spans("phone 555-010-4567, +1 555 010 4567; " * 27_000)
+    assert len(base) == 27_000 and len(spans) == 54_000 and time.monotonic() - began < 15
+
+
 def test_personal_data_of_odd_rows(docs, texts):
     rows = personal_data.personal_data(docs).collect()
     assert len(rows) == len(texts) and all(r.spans == "" and r.n_email == 0 for r in rows)
@@ -84,11 +111,12 @@ def vocabulary():
 
 
 def plain_probability(word, vocabulary):
-    p = {piece: math.exp(s) for piece, s in vocabulary}
-    ways = [1.0] + [0.0] * len(word)
+    p, longest = dict(vocabulary), max(len(piece) for piece, _ in vocabulary)
+    ways = [0.0]
     for j in range(1, len(word) + 1):
-        ways[j] = sum(ways[i] * p.get(word[i:j], 0) for i in range(j))
-    return math.log(ways[-1])
+        into = [ways[i] + p[word[i:j]] for i in range(max(0, j - longest), j) if word[i:j] in p]
+        ways.append(max(into) + math.log(sum(math.exp(x - max(into)) for x in into)))
+    return ways[-1]
 
 
 def test_lattice_sums_all_segmentations(vocabulary):
@@ -99,6 +127,16 @@ def test_lattice_sums_all_segmentations(vocabulary):
     assert np.isclose(sum(u * len(p) for u, (p, _) in zip(uses, vocabulary)), 2 * sum(map(len, words)))
 
 
+@pytest.mark.parametrize("stretch", [7, 64, 1 << 16])
+def test_long_words_are_summed_whole(vocabulary, monkeypatch, stretch):
+    monkeypatch.setattr(lattice_lm, "STRETCH_BYTES", stretch)
+    lattice = lattice_lm.Lattice([p for p, _ in vocabulary], np.array([s for _, s in vocabulary]))
+    words = [("▁" + w).encode() for w in ("kanmosel" * 38, "日本語karan" * 625, "ra", "moselkan" * 1250)]
+    assert np.allclose(lattice.log_probability(words), [plain_probability(w, vocabulary) for w in words])
+    uses = lattice.expected_pieces(words, np.full(len(words), 2.0))
+    assert np.isclose(sum(u * len(p) for u, (p, _) in zip(uses, vocabulary)), 2 * sum(map(len, words)))
+
+
 def test_text_scores_match_plain_counts(docs, texts, vocabulary):
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     held_out = lambda d: d is not None and zlib.crc32(str(d).encode()) % 10 == 0
