@@ -29,7 +29,7 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 SHARD_BYTES = 128 << 20
-CONTEXT_WORDS = 2048
+CONTEXT_TOKENS = 2048
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -65,11 +65,11 @@ def find_personal_data(spark: SparkSession, base: str) -> DataFrame:
 def shard_documents(spark: SparkSession, base: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Write the documents in shards of at most ``limit`` bytes of text, and return the shard of each."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    sharded = sharding.with_shards(docs, ["doc_id", "text"], F.octet_length("text"), limit)
-    return sharding.write_shards(sharded, new_run_folder(spark, "shards")).drop("text")
+    stored = sharding.write_shards(docs, ["doc_id", "text"], F.octet_length("text"), limit, new_run_folder(spark, "shards"))
+    return stored.drop("text")
 
 
-def pack_documents(spark: SparkSession, base: str, context: int = CONTEXT_WORDS) -> DataFrame:
+def pack_documents(spark: SparkSession, base: str, context: int = CONTEXT_TOKENS) -> DataFrame:
     """Length bucket and batch of every document's sequences."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return packing.length_batches(packing.sequences(docs, context, keep_text=False))

@@ -9,10 +9,13 @@ shard lies, has a few rows per shard and is joined like any other table.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.scratch import written
+
 HASH_BITS, SPARE_BITS = 60, 4
 
 
@@ -38,10 +41,38 @@ def _directory(rows: DataFrame, start: int, stop: int, limit: int) -> DataFrame:
     return cells.select("_cell").join(found, "_cell", "left").select("_cell", "leaf.*")
 
 
-def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int) -> DataFrame:
+def _hashed(df: DataFrame, keys: list[str], size: Column) -> DataFrame:
+    return df.withColumns({"bytes": F.coalesce(size, F.lit(0)).cast("long"), "_bits": F.xxhash64(*keys).bitwiseAND(F.lit((1 << HASH_BITS) - 1))})
+
+
+def shard_directory(df: DataFrame, keys: list[str], size: Column, limit: int) -> DataFrame:
+    """One row per shard: the depth and prefix of its bits, its first and last hash, its name and ``shard_bytes``.
+
+    Only the hash and size of each row are read again when shards split, and the
+    directory is written, so that Spark knows how large it is when it joins it.
+    """
+    open_rows = written(_hashed(df, keys, size).select("_bits", "bytes"), "row-sizes")
+    total = open_rows.agg(F.sum("bytes")).first()[0] or 0
+    start, stop = 0, min(HASH_BITS, max(0, math.ceil(math.log2(max(total, 1) / limit))) + SPARE_BITS)
+    leaves: list[DataFrame] = []
+    while True:
+        cells = written(_directory(open_rows, start, stop, limit), "shard-cells")
+        leaves.append(cells.where("_depth is not null").select("_depth", "_prefix", "shard_bytes").distinct())
+        deeper = cells.where("_depth is null").select("_cell")
+        if stop == HASH_BITS or deeper.isEmpty():
+            break
+        open_rows = open_rows.withColumn("_cell", _prefix("_bits", HASH_BITS, stop)).join(deeper, "_cell", "left_semi").drop("_cell")
+        start, stop = stop, min(HASH_BITS, stop + 2 * SPARE_BITS)
+    path = F.when(F.col("_depth") > 0, F.lpad(F.bin("_prefix"), F.col("_depth"), F.lit("0"))).otherwise("")
+    hashes = F.call_function("shiftleft", F.lit(1).cast("long"), (F.lit(HASH_BITS) - F.col("_depth")).cast("int"))
+    shards = reduce(DataFrame.unionByName, leaves).withColumns({"shard": F.concat(F.lit("s"), path), "_first": F.col("_prefix") * hashes})
+    return written(shards.withColumn("_last", F.col("_first") + hashes - 1), "shard-directory")
+
+
+def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int, directory: DataFrame | None = None) -> DataFrame:
     """``df`` with ``bytes``, the row's ``size``, and its ``shard`` and ``shard_bytes``.
 
-    Columns of these names are replaced.
+    Columns of these names are replaced. ``directory`` is computed if not given.
 
     ``shard`` is ``s`` and the bits of the prefix. The rows of a shard have at
     most ``limit`` bytes together; a single row over the limit is a shard of its
@@ -50,27 +81,12 @@ def with_shards(df: DataFrame, keys: list[str], size: Column, limit: int) -> Dat
     Nulls are hashed like other values, and a null size counts as 0.
     """
     names = [c for c in df.columns if c not in ("bytes", "shard", "shard_bytes")]
-    rows = df.withColumns({"bytes": F.coalesce(size, F.lit(0)).cast("long"), "_bits": F.xxhash64(*keys).bitwiseAND(F.lit((1 << HASH_BITS) - 1))})
-    total = rows.agg(F.sum("bytes")).first()[0] or 0
-    start, stop, open_rows = 0, min(HASH_BITS, max(0, math.ceil(math.log2(max(total, 1) / limit))) + SPARE_BITS), rows
-    placed = rows.withColumns({"_depth": F.lit(None).cast("int"), "_prefix": F.lit(None).cast("long"), "shard_bytes": F.lit(None).cast("long")})
-    n_over = 0
-    while True:
-        cell = _prefix("_bits", HASH_BITS, stop)
-        directory = _directory(open_rows, start, stop, limit)
-        new = directory.select(F.col("_cell"), *(F.col(c).alias(f"_new_{c}") for c in ("_depth", "_prefix", "shard_bytes")))
-        placed = placed.withColumn("_cell", cell).join(new, "_cell", "left").select(
-            *names, "bytes", "_bits", *(F.coalesce(c, f"_new_{c}").alias(c) for c in ("_depth", "_prefix", "shard_bytes"))
-        )
-        state = directory.agg(F.count_if(F.isnull("_depth")), F.count_if(F.col("shard_bytes") > limit)).first()
-        n_over += state[1]
-        if not state[0] or stop == HASH_BITS:
-            break
-        deeper = directory.where("_depth is null").select("_cell")
-        open_rows = open_rows.withColumn("_cell", cell).join(deeper, "_cell", "left_semi").drop("_cell")
-        start, stop = stop, min(HASH_BITS, stop + 2 * SPARE_BITS)
-    path = F.when(F.col("_depth") > 0, F.lpad(F.bin("_prefix"), F.col("_depth"), F.lit("0"))).otherwise("")
-    placed = placed.withColumn("shard", F.concat(F.lit("s"), path)).drop("_depth", "_prefix")
+    directory = directory or shard_directory(df, keys, size, limit)
+    depth, n_over = directory.agg(F.min("_depth"), F.count_if(F.col("shard_bytes") > limit)).first()
+    # Rows and shards meet on the bits that all shards have; the range of hashes picks one of the few that share them.
+    known = directory.select(_prefix("_first", HASH_BITS, depth or 0).alias("_common"), "_first", "_last", "shard", "shard_bytes")
+    placed = _hashed(df, keys, size).select(*names, "bytes", "_bits", _prefix("_bits", HASH_BITS, depth or 0).alias("_common"))
+    placed = placed.join(known, "_common").where("_bits between _first and _last").drop("_common", "_first", "_last")
     if n_over:
         over = F.col("shard_bytes") > limit
         placed = placed.where(~over).unionByName(_dealt(placed.where(over), limit))
@@ -87,7 +103,12 @@ def _dealt(rows: DataFrame, limit: int) -> DataFrame:
     return rows.withColumn("shard_bytes", F.sum("bytes").over(Window.partitionBy("shard")))
 
 
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write one folder ``shard=...`` per shard, each by one task, and return a frame that reads them back."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
+def write_shards(df: DataFrame, keys: list[str], size: Column, limit: int, path: str) -> DataFrame:
+    """Write ``df`` in one folder ``shard=...`` per shard, each by one task, and return a frame that reads it back.
+
+    There are as many tasks as shards, so a task holds one or a few of them however many there are.
+    """
+    directory = shard_directory(df, keys, size, limit)
+    sharded = with_shards(df, keys, size, limit, directory)
+    sharded.repartition(max(1, directory.count()), "shard").write.partitionBy("shard").parquet(path)
+    return df.sparkSession.read.schema(sharded.schema).parquet(path).select(*sharded.columns)
