@@ -24,6 +24,7 @@ from salesmart.llm.integer_vectors import usable, whole_numbers
 from salesmart.sources.scratch import written
 
 BLOCK_ROWS, BLOCK_ANCHORS = 8192, 2048
+TASK_PAIRS, MOST_TASKS = 1 << 21, 20_000
 ANY_SCORE = 2**52
 _PAIR = "anchor_id long, positive_id long, vec_id long, score long"
 
@@ -33,7 +34,9 @@ class Block:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.ids, self.labels = ids, labels
-        self.columns = np.ascontiguousarray(vectors.T)
+        # Whole numbers below 2**24 are exact in single precision, and no sum exceeds the squared length of a vector.
+        small = (vectors * vectors).sum(axis=1).max() < 2**24
+        self.columns = np.ascontiguousarray(vectors.T, dtype=np.float32 if small else np.float64)
         self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
 
     def best(self, anchor: np.ndarray, allowed: np.ndarray, windows: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,11 +47,14 @@ class Block:
         least, most = (np.append(np.cumsum(e[::-1])[::-1], 0) for e in (ends.min(axis=0), ends.max(axis=0)))
         d = len(order)
         stops = [*range(d // 2, d, max(1, d // 8)), d]
-        alive, scores, at = np.flatnonzero(allowed), np.zeros(int(allowed.sum())), 0
+        anchor = anchor.astype(self.columns.dtype if (anchor @ anchor) < 2**24 else np.float64)
+        alive, scores, at = np.arange(len(self.ids)), np.zeros(len(self.ids), dtype=anchor.dtype), 0
         for stop in stops:
-            read = order[at:stop]
-            columns = self.columns[read]
-            scores = scores + anchor[read] @ (columns if len(alive) == len(self.ids) else columns[:, alive])
+            for i in order[at:stop]:
+                column = self.columns[i]
+                scores += anchor[i] * (column if len(alive) == len(column) else column[alive])
+            if not at:
+                alive, scores = alive[allowed], scores[allowed]
             able = self._able(scores + least[stop], scores + most[stop], windows, k)
             alive, scores, at = alive[able], scores[able], stop
         for low, high in windows:
@@ -59,14 +65,14 @@ class Block:
     @staticmethod
     def _able(lower: np.ndarray, upper: np.ndarray, windows: np.ndarray, k: int) -> np.ndarray:
         """Which candidates, whose scores lie between ``lower`` and ``upper``, may be among the best ``k`` of a window."""
-        able = np.zeros(len(lower), dtype=bool)
+        if not len(lower):
+            return np.zeros(0, dtype=bool)
+        width, floors = upper[0] - lower[0], []
         for low, high in windows:
-            may = (upper >= low) & (lower <= high)
-            certain = lower[(lower >= low) & (upper <= high)]
-            if len(certain) > k:
-                may &= upper >= np.partition(certain, -k)[-k]
-            able |= may
-        return able
+            # Only a window wider than what is left to read can hold rows for certain.
+            certain = lower[(lower >= low) & (upper <= high)] if high - low >= width else lower[:0]
+            floors.append(max(low, np.partition(certain, -k)[-k]) if len(certain) > k else low)
+        return (upper >= min(floors)) & (lower <= windows[:, 1].max())
 
 
 def _scan(rows: DataFrame, anchors: DataFrame, place: list[str], same_label: bool, k: int) -> DataFrame:
@@ -75,8 +81,10 @@ def _scan(rows: DataFrame, anchors: DataFrame, place: list[str], same_label: boo
     Rows and anchors that agree in the columns ``place`` meet, block by block.
     Only an anchor's best of each block go on, so no task gathers a whole label.
     """
-    n = lambda df, size, name: df.groupBy(*place).agg(F.ceil(F.count("*") / size).alias(name))
+    n = lambda df, size, name: df.groupBy(*place).agg(F.count("*").alias(f"n_{name}"), F.ceil(F.count("*") / size).alias(name))
     sizes = n(rows, BLOCK_ROWS, "blocks").join(n(anchors, BLOCK_ANCHORS, "chunks"), place)
+    # Blocks are small but slow to compare, so tasks are dealt by pairs of vectors, not by bytes.
+    pairs = sizes.agg(F.sum(F.col("n_blocks").cast("double") * F.col("n_chunks"))).first()[0] or 0
     deal = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     columns = [*place, "block", "chunk", "vec_id", "label_", "vector", "windows"]
@@ -102,7 +110,8 @@ def _scan(rows: DataFrame, anchors: DataFrame, place: list[str], same_label: boo
                     found.append(np.column_stack([np.full(len(at), ids[i]), np.full(len(at), positive), block.ids[at], scores.astype(np.int64)]))
         return pa.table(dict(zip(("anchor_id", "positive_id", "vec_id", "score"), np.concatenate(found).T)))
 
-    found = placed.groupBy(*place, "block", "chunk").applyInArrow(compare, _PAIR)
+    tasks = min(MOST_TASKS, 1 + int(pairs / TASK_PAIRS))
+    found = placed.repartition(tasks, *place, "block", "chunk").groupBy(*place, "block", "chunk").applyInArrow(compare, _PAIR)
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -108,7 +108,7 @@ def test_small_sources_are_read_to_the_end_of_the_run(spark):
 
 
 def test_no_sequence_is_longer_than_the_context(spark):
-    encode = packing._tokenizer(packing.read_ranks()).encode_ordinary
+    encode = packing._tokenizer(packing.read_ranks())[0].encode_ordinary
     made_up = ["日本語の文章には空白がありません。" * 900, "x" * 9000, "word " * 3000, "\n \t" * 2000, "a\n\nb  c", "", None, prose(1, 5000), "é" * 2001]
     docs = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
     cut = packing.sequences(docs, context=512).collect()
