@@ -20,6 +20,7 @@ from salesmart.llm import (
     url_filter,
 )
 from salesmart.session import new_run_folder
+from salesmart.sources.scratch import written
 
 #: Host with its subdomains, start of the path, verdict.
 URL_RULES = [
@@ -72,7 +73,8 @@ def shard_documents(spark: SparkSession, base: str, limit: int = SHARD_BYTES) ->
 def pack_documents(spark: SparkSession, base: str, context: int = CONTEXT_TOKENS) -> DataFrame:
     """Length bucket and batch of every document's sequences."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
-    return packing.length_batches(packing.sequences(docs, context, keep_text=False))
+    # The histogram and the batches both need the lengths, so texts are encoded once.
+    return packing.length_batches(written(packing.sequences(docs, context, keep_text=False), "sequence-lengths"))
 
 
 def score_language_model(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,7 @@ from salesmart.llm.names import unused
 from salesmart.sources.scratch import written
 
 BATCHES_PER_BLOCK = 256
-LONGEST_UNIT, MOST_KNOWN = 1024, 500_000
+LONGEST_UNIT, MOST_KNOWN = 1024, 400_000
 #: How the tokenizer divides a text before it looks for pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -63,30 +63,46 @@ def read_ranks(path: str | None = None) -> bytes:
 
 @lru_cache(maxsize=1)
 def _tokenizer(ranks: bytes):
+    """The tokenizer and the bytes of each of its tokens."""
     import tiktoken
 
     pieces = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=pieces, special_tokens={})
+    sizes = np.zeros(max(pieces.values()) + 1, dtype=np.int64)
+    sizes[list(pieces.values())] = [len(piece) for piece in pieces]
+    return tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=pieces, special_tokens={}), sizes
 
 
 class TokenCounts:
     """Tokens of units of text. Units repeat, so each distinct one is encoded once and its count is kept for a while."""
 
     def __init__(self, ranks: bytes):
-        self.encode, self.known = _tokenizer(ranks).encode_ordinary, {}
+        tokenizer, self.sizes = _tokenizer(ranks)
+        self.encode, self.known = tokenizer.encode_ordinary, {}
 
     def of(self, t: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         hashes, first, which = np.unique(t.hasher()(starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > MOST_KNOWN:
             self.known.clear()
-        counts = np.zeros(len(hashes), dtype=np.int64)
-        for i, (h, start, end) in enumerate(zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist())):
-            n = self.known.get(h)
-            if n is None:
-                n = self.known[h] = len(self.encode(t.data[start:end].tobytes().decode()))
-            counts[i] = n
+        found = [self.known.get(h, -1) for h in hashes.tolist()]
+        counts = np.array(found, dtype=np.int64)
+        new = np.flatnonzero(counts < 0)
+        if len(new):
+            data = t.data.tobytes()
+            counts[new] = self._encoded([data[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            self.known.update(zip(hashes[new].tolist(), counts[new].tolist()))
         return counts[which]
 
+    def _encoded(self, parts: list[bytes]) -> np.ndarray:
+        """Tokens of each part. No token goes on from a word into the space after it, so words with a space before them are encoded in one go."""
+        texts = [p.decode() for p in parts]
+        joined = np.array([p[0] in b" \t\n\v\f\r" and not text[-1].isspace() for p, text in zip(parts, texts)], dtype=bool)
+        counts = np.array([0 if j else len(self.encode(text)) for j, text in zip(joined, texts)], dtype=np.int64)
+        if joined.any():
+            tokens = self.encode("".join(text for j, text in zip(joined, texts) if j))
+            ends = np.cumsum([len(p) for j, p in zip(joined, parts) if j])
+            counts[joined] = np.diff(np.searchsorted(np.cumsum(self.sizes[tokens]), ends, side="right"), prepend=0)
+        return counts
+
 
 def units(t: Texts, longest: int) -> np.ndarray:
     """Places that divide texts into words with the space before them; words over ``longest`` bytes are divided between characters."""
