@@ -58,7 +58,8 @@ def pack_batches(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     empty text is a sequence without tokens; repeated rows are packed apart."""
     position = unused(docs, "position")
     ordered = packing.with_order(docs, position)
-    return packing.length_batches(packing.sequences(ordered, CONTEXT_TOKENS), position=position)
+    cut = written(packing.sequences(ordered, CONTEXT_TOKENS), "corpus-sequences")
+    return packing.length_batches(cut, position=position)
 
 
 STAGES = [
