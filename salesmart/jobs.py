@@ -53,20 +53,17 @@ def load_clean_product_dim(t: SourceTables) -> DataFrame:
     return marts.clean_product_dim(load_product_dim(t))
 
 
-def load_costed_lines(t: SourceTables) -> DataFrame:
-    """The fact lines are written once: an order's freight shares need its sums
-    and its lines, and would otherwise bring the whole feed up to date twice."""
-    return marts.costed_lines(written(load_fact_lines(t), "fact-lines"), load_clean_product_dim(t))
+def load_costed_lines(t: SourceTables, with_freight: bool = True) -> DataFrame:
+    """Costed fact lines. An order's freight shares need its sums and its lines,
+    which would bring the whole feed up to date twice, so the fact lines are
+    written first. Jobs that don't read the freight can do without: Spark drops
+    the sums from their plans, and nothing is written."""
+    lines = load_fact_lines(t)
+    return marts.costed_lines(written(lines, "fact-lines") if with_freight else lines, load_clean_product_dim(t))
 
 
-def load_line_profit(t: SourceTables) -> DataFrame:
-    return marts.line_profit_view(load_costed_lines(t))
-
-
-def load_sales_lines(t: SourceTables) -> DataFrame:
-    """``line_profit`` for reports that read neither freight nor profit: Spark
-    drops the freight sums from such plans, so nothing needs to be written."""
-    return marts.line_profit(load_fact_lines(t), load_clean_product_dim(t))
+def load_line_profit(t: SourceTables, with_freight: bool = True) -> DataFrame:
+    return marts.line_profit_view(load_costed_lines(t, with_freight))
 
 
 # ----------------------------------------------------------------- mart jobs
@@ -136,7 +133,7 @@ def allocate_freight(spark: SparkSession, base: str) -> DataFrame:
 
 def allocate_tax(spark: SparkSession, base: str) -> DataFrame:
     """Each costed line's share of its order's tax."""
-    return load_costed_lines(_tables(spark, base)).select("order_id", "line_id", "line_tax")
+    return load_costed_lines(_tables(spark, base), with_freight=False).select("order_id", "line_id", "line_tax")
 
 
 def exact_tax_shares(spark: SparkSession, base: str) -> DataFrame:
@@ -380,12 +377,12 @@ def profit_bridge(spark: SparkSession, base: str) -> DataFrame:
 
 def top_products(spark: SparkSession, base: str, k: int = reports.TOP_K) -> DataFrame:
     """Best-selling products per territory and season."""
-    return reports.top_products(load_sales_lines(_tables(spark, base)), k)
+    return reports.top_products(load_line_profit(_tables(spark, base), with_freight=False), k)
 
 
 def season_category_sales(spark: SparkSession, base: str) -> DataFrame:
     """Revenue by category and season."""
-    return reports.season_category_sales(load_sales_lines(_tables(spark, base)))
+    return reports.season_category_sales(load_line_profit(_tables(spark, base), with_freight=False))
 
 
 def monthly_sales_cube(spark: SparkSession, base: str) -> DataFrame:
@@ -426,7 +423,7 @@ def hot_product_daily(spark: SparkSession, base: str, product_id: int = reports.
 
 def discount_uplift_test(spark: SparkSession, base: str) -> DataFrame:
     """t statistic of discounted against undiscounted units per subcategory."""
-    return reports.discount_uplift_test(load_sales_lines(_tables(spark, base)))
+    return reports.discount_uplift_test(load_line_profit(_tables(spark, base), with_freight=False))
 
 
 def freight_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -508,7 +505,7 @@ def approx_customers_by_territory(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_line_total_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate line-total quantiles per category."""
-    return analytics.approx_line_total_quantiles(load_sales_lines(_tables(spark, base)))
+    return analytics.approx_line_total_quantiles(load_line_profit(_tables(spark, base), with_freight=False))
 
 
 def approx_top_products(spark: SparkSession, base: str, k: int = analytics.TOP_K) -> DataFrame:
@@ -533,7 +530,7 @@ def co_purchase_groups(spark: SparkSession, base: str, min_orders: int = analyti
 
 def discount_effect_model(spark: SparkSession, base: str) -> DataFrame:
     """Poisson model of units per line against discount and controls."""
-    return analytics.discount_effect_model(load_sales_lines(_tables(spark, base)))
+    return analytics.discount_effect_model(load_line_profit(_tables(spark, base), with_freight=False))
 
 
 def demand_forecast(spark: SparkSession, base: str, horizon: int = analytics.FORECAST_HORIZON) -> DataFrame:
