@@ -1,24 +1,16 @@
 """Daily revenue per territory, maintained from the order-line stream.
 
-Order lines arrive as a stream; order headers and territories are lookups
-(the current header per order). A line can be corrected later, and a
-correction must replace the line's earlier contribution, so the query keeps
-the current version of every line as state: a Parquet table bucketed by
-line (see ``salesmart.streaming.state``), where each stored line already
-carries the day and territory of its order.
-
-Per micro-batch, for each touched line bucket:
-
-* current lines = latest version per line of the stored rows plus the batch;
-* the bucket's partial revenue = lines with a dated order, grouped by day and
-  territory name (count and sum of line totals);
-
-and readers sum the partials of all buckets, which is at most
-(buckets x days x territories) small rows. The partials are recomputed from
-the bucket's state rather than adjusted by differences, so running a batch
-again after a stop counts nothing twice. The result over the whole stream
-counts every current line once, with its latest values; no late line is
-dropped, because nothing is keyed on event time.
+A line can be corrected later, and a correction must replace the line's
+earlier contribution. Each micro-batch therefore stores its line versions and
+the change they make to the revenue of their orders: what its lines count for
+now, less what they counted for before this batch. Revenue is the sum of all changes, so a
+batch reads only the earlier versions of its own lines. A batch that runs again
+after a stop compares with the batches before it and replaces its changes, so nothing
+counts twice, and late lines of any age are applied.
+
+Order headers and territories are looked up when the revenue is read. A header
+that arrives or changes after its lines, even while the query runs, takes
+effect at the next read.
 """
 
 from __future__ import annotations
@@ -31,141 +23,77 @@ from pyspark.sql.streaming import StreamingQuery
 from salesmart.operators.lookups import enrich
 from salesmart.operators.versions import latest_per_key
 from salesmart.plans import marts
+from salesmart.streaming.batches import finish, read_batches, rows_with, write_batch
 from salesmart.streaming.feeds import DEFAULT_FILES_PER_TRIGGER, read_feed_stream
-from salesmart.streaming.state import DEFAULT_BUCKETS, BucketStore, Update, bucket_of, materialize, touched_buckets
 
-LINE_BUCKET = "line_bucket"
 REVENUE = T.DecimalType(35, 6)
 
-LINE_STATE = T.StructType(
+LINE_VERSIONS = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
         T.StructField("modified_date", T.TimestampNTZType()),
         T.StructField("order_id", T.LongType()),
         T.StructField("line_total", T.DecimalType(25, 6)),
-        T.StructField("order_date", T.DateType()),
-        T.StructField("territory_name", T.StringType()),
-        T.StructField(LINE_BUCKET, T.IntegerType()),
     ]
 )
-PARTIALS = T.StructType(
+ORDER_CHANGES = T.StructType(
     [
-        T.StructField("order_date", T.DateType()),
-        T.StructField("territory_name", T.StringType()),
-        T.StructField("line_count", T.LongType()),
-        T.StructField("revenue", REVENUE),
-        T.StructField(LINE_BUCKET, T.IntegerType()),
-    ]
-)
-DAILY_REVENUE = T.StructType(
-    [
-        T.StructField("order_date", T.DateType()),
-        T.StructField("territory_name", T.StringType()),
+        T.StructField("order_id", T.LongType()),
         T.StructField("line_count", T.LongType()),
         T.StructField("revenue", REVENUE),
     ]
 )
 
 
-class RevenueStore(BucketStore):
-    """The current lines and the revenue per bucket of one stream."""
-
-    LINES = "current_lines"
-    PARTIALS = "bucket_revenue"
-
-
-def order_day_lookup(order_header: DataFrame, territory: DataFrame) -> DataFrame:
-    """Per current order: its day and territory name (NULL if unknown).
-    Orders without a date are kept with a NULL day and never counted."""
-    orders = marts.current_orders(order_header)
+def order_days(order_header: DataFrame, territory: DataFrame) -> DataFrame:
+    """Day and territory name (NULL if unknown) of every current order that has a date."""
+    orders = marts.current_orders(order_header).where(F.col("order_date").isNotNull())
     named = enrich(orders, territory, "territory_id", {"territory_name": "name"}, "territory")
     return named.select("order_id", F.col("order_date").cast("date").alias("order_date"), "territory_name")
 
 
-def with_order_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines with the day and territory of their order (NULL while its header is unknown)."""
-    return lines.drop("order_date", "territory_name").join(orders, "order_id", "left").select(*LINE_STATE.fieldNames())
+def _summed(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.sum("line_count").alias("line_count"), F.sum("revenue").cast(REVENUE).alias("revenue"))
 
 
-def _replace_lines(update: Update, lines: DataFrame, touched: list[int]) -> None:
-    """Store the lines of the touched buckets and the revenue that follows from them."""
-    stored = update.replace(RevenueStore.LINES, lines, LINE_STATE, LINE_BUCKET, touched)
-    partials = (
-        stored.where(F.col("order_date").isNotNull())
-        .groupBy(LINE_BUCKET, "order_date", "territory_name")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").cast(REVENUE).alias("revenue"))
-        .select(*PARTIALS.fieldNames())
-    )
-    update.replace(RevenueStore.PARTIALS, partials, PARTIALS, LINE_BUCKET, touched)
-    update.commit()
-
-
-def merge_batch(batch: DataFrame, store: RevenueStore, orders: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of order_detail rows into the revenue tables."""
-    lines_in = latest_per_key(batch.select("line_id", "modified_date", "order_id", "line_total"), "line_id")
-    lines_in = materialize(with_order_days(lines_in.withColumn(LINE_BUCKET, bucket_of("line_id", buckets)), orders))
-    touched = touched_buckets(lines_in, LINE_BUCKET)
-    if touched:
-        update = store.begin(batch.sparkSession)
-        stored = update.read(store.LINES, LINE_STATE, touched)
-        _replace_lines(update, latest_per_key(stored.unionByName(lines_in), "line_id"), touched)
-
-
-def date_stored_lines(spark: SparkSession, store: RevenueStore, orders: DataFrame) -> None:
-    """Give stored lines the present day and territory of their order, for
-    headers that arrived or changed after the lines were merged."""
-    update = store.begin(spark)
-    now = orders.select("order_id", F.col("order_date").alias("_day"), F.col("territory_name").alias("_territory"))
-    stale = update.read(store.LINES, LINE_STATE).join(now, "order_id", "left").where(
-        ~F.col("order_date").eqNullSafe(F.col("_day")) | ~F.col("territory_name").eqNullSafe(F.col("_territory"))
-    )
-    touched = touched_buckets(stale, LINE_BUCKET)
-    if touched:
-        _replace_lines(update, with_order_days(update.read(store.LINES, LINE_STATE, touched), orders), touched)
-
-
-def summed_revenue(partials: DataFrame) -> DataFrame:
-    """Add the bucket partials up to one row per day and territory name."""
-    return (
-        partials.groupBy("order_date", "territory_name")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").cast(REVENUE).alias("revenue"))
-        .where(F.col("line_count") > 0)
-        .select(*DAILY_REVENUE.fieldNames())
-    )
+def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Store the line versions of one micro-batch and the revenue changes they make."""
+    new = latest_per_key(batch.select(*LINE_VERSIONS.fieldNames()), "line_id")
+    new = write_batch(new, f"{root}/order_detail", batch_id)
+    stored = read_batches(batch.sparkSession, f"{root}/order_detail", LINE_VERSIONS)
+    before = latest_per_key(rows_with(stored.where(F.col("batch") < batch_id).drop("batch"), new, "line_id"), "line_id")
+    after = latest_per_key(before.unionByName(new), "line_id")
+
+    def counted(lines: DataFrame, sign: int) -> DataFrame:
+        return lines.select("order_id", F.lit(sign).alias("line_count"), (F.col("line_total") * sign).alias("revenue"))
+
+    changes = _summed(counted(after, 1).unionByName(counted(before, -1)), "order_id")
+    write_batch(changes.where("line_count <> 0 OR revenue <> 0"), f"{root}/order_changes", batch_id)
 
 
 def start_daily_revenue_stream(
     spark: SparkSession,
     detail_folder: str,
-    order_header: DataFrame,
-    territory: DataFrame,
     root: str,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start the query that keeps the daily revenue below ``root`` current.
-
-    The order lookup is computed once when the query starts and stored in
-    the checkpoint folder, so micro-batches join against a table instead of
-    re-deriving the current headers each time. Lines merged by an earlier run,
-    before their header was known or changed, are dated again first."""
-    store = RevenueStore(root)
-    orders = materialize(order_day_lookup(order_header, territory))
-    date_stored_lines(spark, store, orders)
+    """Start the query that keeps the revenue below the shared folder ``root`` current."""
     writer = (
         read_feed_stream(spark, detail_folder, "order_detail", max_files_per_trigger)
-        .writeStream.option("checkpointLocation", store.checkpoint)
-        .foreachBatch(lambda batch, _batch_id: merge_batch(batch, store, orders, buckets))
+        .writeStream.option("checkpointLocation", f"{root}/_checkpoint")
+        .foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, root))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def read_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """The daily revenue kept below ``root``."""
-    return summed_revenue(RevenueStore(root).read(spark, RevenueStore.PARTIALS, PARTIALS))
+def read_daily_revenue(spark: SparkSession, root: str, order_header: DataFrame, territory: DataFrame) -> DataFrame:
+    """The revenue kept below ``root``: one row per day and territory name with current lines."""
+    changes = read_batches(spark, f"{root}/order_changes", ORDER_CHANGES)
+    dated = changes.join(order_days(order_header, territory), "order_id")
+    return _summed(dated, "order_date", "territory_name").where(F.col("line_count") > 0)
 
 
 def catch_up_daily_revenue(
@@ -174,14 +102,8 @@ def catch_up_daily_revenue(
     order_header: DataFrame,
     territory: DataFrame,
     root: str,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Apply every line file that has arrived, stop, and return the table."""
-    query = start_daily_revenue_stream(
-        spark, detail_folder, order_header, territory, root, buckets, max_files_per_trigger, available_now=True
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_daily_revenue(spark, root)
+    """Apply every line file that has arrived, stop, and return the revenue."""
+    finish(start_daily_revenue_stream(spark, detail_folder, root, max_files_per_trigger, available_now=True))
+    return read_daily_revenue(spark, root, order_header, territory)

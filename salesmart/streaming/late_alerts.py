@@ -23,8 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.plans import marts
 from salesmart.plans.quality import LATE_AFTER_DAYS
+from salesmart.streaming.batches import finish, materialize, read_batches, read_or_empty, rows_with
 from salesmart.streaming.feeds import DEFAULT_FILES_PER_TRIGGER, read_feed_stream
-from salesmart.streaming.state import materialize, read_or_empty
 
 ALERTS = T.StructType(
     [
@@ -35,7 +35,6 @@ ALERTS = T.StructType(
         T.StructField("lag_days", T.IntegerType()),
     ]
 )
-STORED_ALERTS = T.StructType([*ALERTS.fields, T.StructField("batch", T.LongType())])
 WAITING = T.StructType([f for f in ALERTS.fields if f.name in ("line_id", "order_id", "modified_date")])
 #: The output folder of alerts whose order was dated after their batch.
 LATER_DATED = -1
@@ -65,10 +64,12 @@ def late_line_alerts(lines: DataFrame, orders: DataFrame, days: int = LATE_AFTER
 
 def _unseen(alerts: DataFrame, out: str, batch_id: int | None = None) -> DataFrame:
     """Alerts that no other batch has written."""
-    seen = read_or_empty(alerts.sparkSession, out, STORED_ALERTS)
+    alerts = materialize(alerts)
+    seen = read_batches(alerts.sparkSession, out, ALERTS)
     if batch_id is not None:
         seen = seen.where(F.col("batch") != batch_id)
-    return alerts.join(seen.select("line_id", "modified_date"), ["line_id", "modified_date"], "left_anti").select(*ALERTS.fieldNames())
+    seen = rows_with(seen.select("line_id", "modified_date"), alerts, "line_id")
+    return alerts.join(seen, ["line_id", "modified_date"], "left_anti").select(*ALERTS.fieldNames())
 
 
 def alert_batch(batch: DataFrame, batch_id: int, orders: DataFrame, out: str, waiting: str, days: int) -> None:
@@ -111,7 +112,7 @@ def start_late_alert_stream(
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     """The alerts written so far."""
-    return read_or_empty(spark, out, STORED_ALERTS).select(*ALERTS.fieldNames())
+    return read_batches(spark, out, ALERTS).drop("batch")
 
 
 def catch_up_late_alerts(
@@ -124,10 +125,9 @@ def catch_up_late_alerts(
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Alert on every line file that has arrived, stop, and return all alerts."""
-    query = start_late_alert_stream(
-        spark, detail_folder, order_header, out, checkpoint, days, max_files_per_trigger, available_now=True
+    finish(
+        start_late_alert_stream(
+            spark, detail_folder, order_header, out, checkpoint, days, max_files_per_trigger, available_now=True
+        )
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return read_alerts(spark, out)

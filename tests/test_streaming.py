@@ -17,7 +17,7 @@ from salesmart.operators.versions import latest_per_key
 from salesmart.sources.tables import SourceTables
 from salesmart.streaming.daily_revenue import catch_up_daily_revenue
 from salesmart.streaming.late_alerts import catch_up_late_alerts
-from salesmart.streaming.sales_fact import FactStore, catch_up_sales_fact, merge_batch, read_streamed_fact, tag_feeds
+from salesmart.streaming.sales_fact import catch_up_sales_fact, merge_batch, read_streamed_fact, read_streamed_line_profit, tag_feeds
 
 
 def _rows(df):
@@ -48,20 +48,19 @@ def test_streamed_fact_equals_batch_fact_across_a_restart(spark, odd_dir, run_di
     _land(old_h, header_feed)
     _land(old_d, detail_feed)
     root = f"{run_dir}/store"
-    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, buckets=8, max_files_per_trigger=2)
+    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, max_files_per_trigger=2)
     # The rest arrives after the stop, with the whole line feed repeated.
     _land(new_h, header_feed, "append")
     _land(new_d.unionByName(t.order_detail), detail_feed, "append")
-    final = catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, buckets=8, max_files_per_trigger=2)
+    final = catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, max_files_per_trigger=2)
     expected = _rows(jobs.sales_fact(spark, odd_dir))
     assert _rows(final) == expected
-    again = catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, buckets=8)
+    again = catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root)
     assert _rows(again) == expected
 
 
 def test_streamed_line_profit_equals_batch_view(spark, small_dir, run_dir):
     from salesmart.plans import marts
-    from salesmart.streaming.sales_fact import read_streamed_line_profit
 
     t = SourceTables(spark, small_dir)
     dim = marts.clean_product_dim(marts.product_dim(t.product, t.subcategory, t.category))
@@ -71,10 +70,10 @@ def test_streamed_line_profit_equals_batch_view(spark, small_dir, run_dir):
     _land(old_h, header_feed)
     _land(old_d, detail_feed)
     root = f"{run_dir}/store"
-    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, buckets=8, max_files_per_trigger=2, dim=dim)
+    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, max_files_per_trigger=2, dim=dim)
     _land(new_h, header_feed, "append")
     _land(new_d, detail_feed, "append")
-    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, buckets=8, max_files_per_trigger=2, dim=dim)
+    catch_up_sales_fact(spark, header_feed, detail_feed, t.territory, t.offer, root, max_files_per_trigger=2, dim=dim)
     got, want = _rows(read_streamed_line_profit(spark, root)), _rows(jobs.line_profit(spark, small_dir))
     assert len(got) == len(want)
     # Freight shares are rounded doubles; sums taken in another order may
@@ -91,13 +90,12 @@ def test_fact_merge_is_order_free_and_idempotent(spark, odd_dir, run_dir):
     t = SourceTables(spark, odd_dir)
     old_h, new_h = _split(t.order_header)
     old_d, new_d = _split(t.order_detail)
-    store = FactStore(f"{run_dir}/store")
     newer, older = tag_feeds(new_h, new_d), tag_feeds(old_h, old_d)
     # Newer rows first, then older ones, then the older batch once more (as
-    # after a stop before the batch was committed).
-    for batch in (newer, older, older):
-        merge_batch(batch, store, t.territory, t.offer, buckets=4)
-    assert _rows(read_streamed_fact(spark, store.root)) == _rows(jobs.sales_fact(spark, odd_dir))
+    # after a stop before the batch was committed), and once more as new input.
+    for batch_id, batch in ((0, newer), (1, older), (1, older), (2, older)):
+        merge_batch(batch, batch_id, run_dir, t.territory, t.offer)
+    assert _rows(read_streamed_fact(spark, run_dir)) == _rows(jobs.sales_fact(spark, odd_dir))
 
 
 def test_streamed_daily_revenue_counts_current_lines_once(spark, odd_dir, run_dir):
@@ -106,9 +104,9 @@ def test_streamed_daily_revenue_counts_current_lines_once(spark, odd_dir, run_di
     old_d, new_d = _split(t.order_detail)
     _land(old_d, feed)
     root = f"{run_dir}/store"
-    catch_up_daily_revenue(spark, feed, t.order_header, t.territory, root, buckets=8, max_files_per_trigger=2)
+    catch_up_daily_revenue(spark, feed, t.order_header, t.territory, root, max_files_per_trigger=2)
     _land(new_d.unionByName(old_d), feed, "append")
-    final = catch_up_daily_revenue(spark, feed, t.order_header, t.territory, root, buckets=8, max_files_per_trigger=2)
+    final = catch_up_daily_revenue(spark, feed, t.order_header, t.territory, root, max_files_per_trigger=2)
 
     lines = latest_per_key(t.order_detail, "line_id")
     orders = latest_per_key(t.order_header, "order_id").where(F.col("order_date").isNotNull())
@@ -175,63 +173,70 @@ def test_fact_merge_handles_moves_late_versions_and_orphans(spark, run_dir):
         # Line 10's older version arrives late; order 3's header arrives; order 1 is corrected.
         (h([_header(3, 3, 1, 2), _header(1, 1, 1, 9)]), d([_line(1, 10, 5, 2, 3)])),
     ]
-    store = FactStore(f"{run_dir}/store")
-    for headers, lines in batches:
-        merge_batch(tag_feeds(headers, lines), store, territory, offer, buckets=3)
+    for batch_id, (headers, lines) in enumerate(batches):
+        merge_batch(tag_feeds(headers, lines), batch_id, run_dir, territory, offer)
     all_headers = batches[0][0].unionByName(batches[1][0]).unionByName(batches[2][0])
     all_lines = batches[0][1].unionByName(batches[1][1]).unionByName(batches[2][1])
     expected = marts.sales_fact(
         marts.current_orders(all_headers), marts.repair_offers(marts.current_order_lines(all_lines)), territory, offer
     )
-    got = read_streamed_fact(spark, store.root)
+    got = read_streamed_fact(spark, run_dir)
     assert _rows(got) == _rows(expected)
     placed = {(r["order_id"], r["line_id"], r["quantity"]) for r in got.collect()}
     assert placed == {(1, 10, 15), (2, 11, 20), (3, 12, 1)}
 
 
-@pytest.mark.parametrize("writes", range(5))
-def test_fact_merge_survives_a_stop_between_any_two_writes(spark, odd_dir, run_dir, monkeypatch, writes):
-    from salesmart.streaming.state import Update
+def _stopping_after(writes, monkeypatch, module):
+    """Make ``module`` stop before its write number ``writes``."""
+    write, done = module.write_batch, []
 
-    t = SourceTables(spark, odd_dir)
-    (old_h, new_h), (old_d, new_d) = _split(t.order_header), _split(t.order_detail)
-    store = FactStore(f"{run_dir}/store")
-    merge_batch(tag_feeds(old_h, old_d), store, t.territory, t.offer, buckets=2)
-    before = _rows(read_streamed_fact(spark, store.root))
-    replace, done = Update.replace, []
-
-    def stopping(self, *args):
+    def stopping(*args):
         if len(done) == writes:
             raise KeyboardInterrupt
         done.append(1)
-        return replace(self, *args)
+        return write(*args)
 
-    def stop(self):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as m:
-        m.setattr(Update, "replace", stopping)
-        m.setattr(Update, "commit", stop)
-        with pytest.raises(KeyboardInterrupt):
-            merge_batch(tag_feeds(new_h, new_d), store, t.territory, t.offer, buckets=2)
-    assert _rows(read_streamed_fact(spark, store.root)) == before
-    merge_batch(tag_feeds(new_h, new_d), FactStore(store.root), t.territory, t.offer, buckets=2)
-    assert _rows(read_streamed_fact(spark, store.root)) == _rows(jobs.sales_fact(spark, odd_dir))
+    monkeypatch.setattr(module, "write_batch", stopping)
 
 
-def test_old_bucket_versions_are_removed_and_the_newest_stays(spark, run_dir):
-    import os
+def test_fact_merge_survives_a_stop_between_any_two_writes(spark, odd_dir, run_dir, monkeypatch):
+    from salesmart.plans import marts
+    from salesmart.streaming import sales_fact
 
-    from salesmart.streaming.state import KEPT_COMMITS, BucketStore
+    t = SourceTables(spark, odd_dir)
+    dim = marts.clean_product_dim(marts.product_dim(t.product, t.subcategory, t.category))
+    (old_h, new_h), (old_d, new_d) = _split(t.order_header), _split(t.order_detail)
+    merge_batch(tag_feeds(old_h, old_d), 0, run_dir, t.territory, t.offer, dim)
+    before, profit_before = _rows(read_streamed_fact(spark, run_dir)), _rows(read_streamed_line_profit(spark, run_dir))
+    for writes in range(5):
+        with monkeypatch.context() as m:
+            _stopping_after(writes, m, sales_fact)
+            with pytest.raises(KeyboardInterrupt):
+                merge_batch(tag_feeds(new_h, new_d), 1, run_dir, t.territory, t.offer, dim)
+        assert _rows(read_streamed_fact(spark, run_dir)) == before
+        assert _rows(read_streamed_line_profit(spark, run_dir)) == profit_before
+    merge_batch(tag_feeds(new_h, new_d), 1, run_dir, t.territory, t.offer, dim)
+    assert _rows(read_streamed_fact(spark, run_dir)) == _rows(jobs.sales_fact(spark, odd_dir))
+
+
+@pytest.mark.parametrize("writes", range(2))
+def test_revenue_merge_survives_a_stop_between_any_two_writes(spark, odd_dir, run_dir, monkeypatch, writes):
+    from salesmart.streaming import daily_revenue
 
-    store = BucketStore(f"{run_dir}/store")
-    for n in range(KEPT_COMMITS + 4):
-        update = store.begin(spark)
-        df = spark.createDataFrame([(n, 0), (n, 1)], "value int, part int")
-        update.replace("numbers", df, df.schema, "part", [0, 1])
-        update.commit()
-    assert _rows(store.read(spark, "numbers", df.schema)) == [(n, 0), (n, 1)]
-    assert len([f for f in os.listdir(f"{store.root}/commits") if f.startswith("sequence=")]) == KEPT_COMMITS
+    t = SourceTables(spark, odd_dir)
+    old_d, new_d = _split(t.order_detail)
+    read = lambda root: _rows(daily_revenue.read_daily_revenue(spark, root, t.order_header, t.territory))
+    daily_revenue.merge_batch(t.order_detail, 0, f"{run_dir}/at-once")
+    daily_revenue.merge_batch(old_d, 0, f"{run_dir}/store")
+    before = read(f"{run_dir}/store")
+    with monkeypatch.context() as m:
+        _stopping_after(writes, m, daily_revenue)
+        with pytest.raises(KeyboardInterrupt):
+            daily_revenue.merge_batch(new_d, 1, f"{run_dir}/store")
+    assert read(f"{run_dir}/store") == before
+    for _ in range(2):
+        daily_revenue.merge_batch(new_d, 1, f"{run_dir}/store")
+    assert read(f"{run_dir}/store") == read(f"{run_dir}/at-once")
 
 
 def test_headers_that_arrive_after_their_lines(spark, odd_dir, run_dir):
@@ -241,8 +246,8 @@ def test_headers_that_arrive_after_their_lines(spark, odd_dir, run_dir):
     _land(t.order_detail, feed, files=1)
     some = t.order_header.where(F.col("order_id") % 2 == 0)
     for headers in (some, t.order_header):
-        revenue = catch_up_daily_revenue(spark, feed, headers, t.territory, f"{run_dir}/revenue", buckets=2)
+        revenue = catch_up_daily_revenue(spark, feed, headers, t.territory, f"{run_dir}/revenue")
         alerts = catch_up_late_alerts(spark, feed, headers, f"{run_dir}/alerts", f"{run_dir}/_checkpoint")
-    at_once = catch_up_daily_revenue(spark, feed, t.order_header, t.territory, f"{run_dir}/at-once", buckets=2)
+    at_once = catch_up_daily_revenue(spark, feed, t.order_header, t.territory, f"{run_dir}/at-once")
     assert _rows(revenue) == _rows(at_once)
     assert _rows(alerts) == _rows(jobs.late_arriving_lines(spark, odd_dir))
