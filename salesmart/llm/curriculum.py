@@ -126,7 +126,8 @@ def mix_plan(docs: DataFrame, schedules: Sequence[Schedule] = FADE_IN_AND_OUT, m
         starts = [[*known, *new] for known, new in zip(rows["starts"], more)]
         return rows.assign(starts=starts, copies=np.array([len(s) for s in starts], dtype=np.int32))
 
-    filled = laid.where(last_block).groupBy("source_number").applyInPandas(fill, laid.schema)
+    # Written, so that tasks which place the copies later need no second Python worker for this step.
+    filled = written(laid.where(last_block).groupBy("source_number").applyInPandas(fill, laid.schema), "mix-last-blocks")
     return laid.where(~last_block).unionByName(filled).drop("rest", "before", "block_size")
 
 
