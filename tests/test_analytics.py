@@ -220,3 +220,8 @@ def test_models_on_the_tables(spark, small_dir):
     segments = jobs.product_segments(spark, small_dir).collect()
     free = {r.product_id for r in t.product.where("standard_cost = 0").collect()}
     assert all(r.margin is None for r in segments if r.product_id in free)
+
+
+def test_segments_read_the_lines_once(spark, small_dir):
+    files = jobs.product_segments(spark, small_dir).inputFiles()
+    assert files and not any("order_detail" in f for f in files)
