@@ -65,3 +65,8 @@ def test_job_matches_reference(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, base)
     assert_matches(df, base, name, tol=FREIGHT_SUMS.get(name, 0.0))
+
+
+def test_profile_does_not_copy_rows_for_every_column(spark, small_dir):
+    plan = jobs.null_profile(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
