@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import round_money, scaled_units_times, truncated_share_units
 
+#: Columns that hold an order's sums while its freight is dealt out.
+TOTALS = {"_w": "weight_sum", "_wq": "weighted_qty_sum"}
+
 
 def order_weight_totals(
     lines: DataFrame,
@@ -48,12 +51,22 @@ def with_freight_share(
     weight * quantity / sum(weight * quantity) * amount, rounded half away from
     zero to four decimals; a NULL weight gives NULL.
     """
-    totals = order_weight_totals(lines, order_key, weight, quantity).select(
-        order_key, F.col("weight_sum").alias("_w"), F.col("weighted_qty_sum").alias("_wq")
-    )
+    with_totals = with_order_totals(lines, lines, order_key, weight, quantity)
+    return with_totals.withColumn(output, freight_share(amount, weight, quantity)).drop(*TOTALS)
+
+
+def with_order_totals(
+    df: DataFrame, lines: DataFrame, order_key: str = "order_id", weight: str = "weight", quantity: str = "quantity"
+) -> DataFrame:
+    """``df`` (lines or orders) with the ``TOTALS`` of each order's ``lines``."""
+    sums = order_weight_totals(lines, order_key, weight, quantity)
+    return df.join(sums.select(order_key, *[F.col(c).alias(t) for t, c in TOTALS.items()]), on=order_key, how="left")
+
+
+def freight_share(amount: str = "order_freight", weight: str = "weight", quantity: str = "quantity") -> "F.Column":
+    """The line's share of ``amount``, given the ``TOTALS`` of its order."""
     share = F.col(weight) * F.col(quantity) / F.col("_wq") * F.col(amount)
-    freight = F.when(F.col("_w") == 0, F.lit(0).cast("decimal(19,4)")).otherwise(round_money(share))
-    return lines.join(totals, on=order_key, how="left").withColumn(output, freight).drop("_w", "_wq")
+    return F.when(F.col("_w") == 0, F.lit(0).cast("decimal(19,4)")).otherwise(round_money(share))
 
 
 def tax_share(

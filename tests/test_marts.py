@@ -109,6 +109,11 @@ def test_jobs_without_freight_read_the_lines_once(spark, small_dir):
         assert plan.count("carrier_tracking_number") == 1, job.__name__
 
 
+def test_lines_are_moved_without_looked_up_names(spark, small_dir):
+    written = [f for f in jobs.line_profit(spark, small_dir).inputFiles() if "-lines-" in f]
+    assert written and not {"offer_description", "territory_name"} & set(spark.read.parquet(*written).columns)
+
+
 def test_loads_store_their_tables(spark, odd_dir):
     for job, table in ((jobs.repair_offers, "repaired_order_lines"), (jobs.clean_product_dim, "product_dim")):
         result = job(spark, odd_dir)
