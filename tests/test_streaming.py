@@ -251,3 +251,10 @@ def test_headers_that_arrive_after_their_lines(spark, odd_dir, run_dir):
     at_once = catch_up_daily_revenue(spark, feed, t.order_header, t.territory, f"{run_dir}/at-once")
     assert _rows(revenue) == _rows(at_once)
     assert _rows(alerts) == _rows(jobs.late_arriving_lines(spark, odd_dir))
+
+
+def test_store_keeps_only_columns_of_the_fact(spark, small_dir, run_dir):
+    t = SourceTables(spark, small_dir)
+    merge_batch(tag_feeds(t.order_header, t.order_detail), 0, run_dir, t.territory, t.offer)
+    assert "carrier_tracking_number" not in spark.read.parquet(f"{run_dir}/order_detail").columns
+    assert "comment" not in spark.read.parquet(f"{run_dir}/order_header").columns
