@@ -57,6 +57,17 @@ def test_fact_and_profit_scan_the_lines_once(spark, odd_dir, monkeypatch):
     assert "carrier_tracking_number" not in profit._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_equal_periods_merge_without_grouping_their_rows(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    a, b = [(1, "a", day(1), day(2)), (1, "a", day(2), day(4)), (1, "b", day(4), day(5))], [(1, "b", day(6), day(7)), (1, "b", day(7), None)]
+    periods = spark.createDataFrame([*a, *b, (2, None, day(3), None)], "id int, v string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    merged = restated.merge_equal_periods(periods, ["id"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+    expected = [(1, "a", day(1), day(4)), (1, "b", day(4), day(5)), (1, "b", day(6), None), (2, None, day(3), None)]
+    assert sorted(map(tuple, merged.collect()), key=lambda r: r[0::2]) == expected
+
+
 MOMENTS = [dt.datetime(2020, 1, 1), dt.datetime(2021, 3, 7, 12), dt.datetime(2022, 7, 1), dt.datetime(2023, 12, 31), dt.datetime(2024, 10, 5), dt.datetime(2030, 1, 1)]
 
 
