@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import jobs
+from salesmart.operators.versions import latest_rows
 from salesmart.sources.schemas import RAW_SCHEMAS
 from salesmart.sources.tables import SchemaMismatchError
 
@@ -182,3 +183,19 @@ def test_price_change_at_the_ends_of_the_data(spark):
     )
     got = _rows(price_change_impact(lines, orders, history), "change_date", "units_before", "units_after", "unit_change")
     assert [r[1:] for r in got] == [(None, 56, None), (56, 56, 0.0), (56, None, None)]
+
+
+def test_line_profit_stores_only_columns_it_reads(spark, store):
+    profit = jobs.load_line_profit(jobs._tables(spark, store()))
+    files = [f for f in profit.inputFiles() if "/product-lines-" in f]
+    assert files and not {"line_id", "unit_price"} & set(spark.read.parquet(*files).columns)
+
+
+def test_latest_rows_keep_the_nulls_of_the_latest_version(spark):
+    feed = spark.createDataFrame(
+        [("a", 1, 1, "x"), ("b", None, 2, None), ("a", None, 3, "y"), ("a", None, 3, "y"), (None, 5, 1, "z")],
+        "name string, amount int, modified_date int, note string",
+    )
+    latest = latest_rows(feed, "name")
+    assert latest.columns == feed.columns
+    assert _rows(latest.na.fill("none", ["name"]), *feed.columns) == [("a", None, 3, "y"), ("b", None, 2, None), ("none", 5, 1, "z")]
