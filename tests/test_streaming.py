@@ -98,6 +98,16 @@ def test_fact_merge_is_order_free_and_idempotent(spark, odd_dir, run_dir):
     assert _rows(read_streamed_fact(spark, run_dir)) == _rows(jobs.sales_fact(spark, odd_dir))
 
 
+def test_fact_merge_looks_up_only_lines_of_changed_orders(spark, small_dir, run_dir):
+    t = SourceTables(spark, small_dir)
+    merge_batch(tag_feeds(t.order_header, t.order_detail), 0, run_dir, t.territory, t.offer)
+    order = t.order_detail.agg(F.max("order_id")).first()[0]
+    repeated = t.order_header.where(F.col("order_id") == order)
+    merge_batch(tag_feeds(repeated, t.order_detail.limit(0)), 1, run_dir, t.territory, t.offer)
+    looked_up = {r[0] for r in spark.read.parquet(f"{run_dir}/working/line_ids").collect()}
+    assert looked_up == {r[0] for r in t.order_detail.where(F.col("order_id") == order).select("line_id").collect()}
+
+
 def test_streamed_daily_revenue_counts_current_lines_once(spark, odd_dir, run_dir):
     t = SourceTables(spark, odd_dir)
     feed = f"{run_dir}/feed/detail"
