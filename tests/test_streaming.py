@@ -108,6 +108,27 @@ def test_fact_merge_looks_up_only_lines_of_changed_orders(spark, small_dir, run_
     assert looked_up == {r[0] for r in t.order_detail.where(F.col("order_id") == order).select("line_id").collect()}
 
 
+def test_reading_the_streamed_fact_moves_no_fact_rows(spark, small_dir, run_dir, capsys):
+    t = SourceTables(spark, small_dir)
+    (old_h, new_h), (old_d, new_d) = _split(t.order_header), _split(t.order_detail)
+    merge_batch(tag_feeds(old_h, old_d), 0, run_dir, t.territory, t.offer)
+    merge_batch(tag_feeds(new_h, new_d), 1, run_dir, t.territory, t.offer)
+    fact = read_streamed_fact(spark, run_dir)
+    fact.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert _rows(fact) == _rows(jobs.sales_fact(spark, small_dir))
+
+
+def test_ids_too_many_to_broadcast_give_the_same_fact(spark, odd_dir, run_dir, monkeypatch):
+    from salesmart.streaming import batches
+
+    monkeypatch.setattr(batches, "FEW_KEYS", 0)
+    t = SourceTables(spark, odd_dir)
+    for batch_id, (headers, lines) in enumerate(zip(_split(t.order_header), _split(t.order_detail))):
+        merge_batch(tag_feeds(headers, lines), batch_id, run_dir, t.territory, t.offer)
+    assert _rows(read_streamed_fact(spark, run_dir)) == _rows(jobs.sales_fact(spark, odd_dir))
+
+
 def test_streamed_daily_revenue_counts_current_lines_once(spark, odd_dir, run_dir):
     t = SourceTables(spark, odd_dir)
     feed = f"{run_dir}/feed/detail"
